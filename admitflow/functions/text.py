@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space characters. Spark's trim() removes only ASCII spaces, so
 # no-break space (U+00A0), ideographic space (U+3000) and newlines need this.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
+# The same set as a regular-expression class (for engines without a trim set).
 WHITESPACE_CLASS = (r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
-_EDGE_WHITESPACE = rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
 
 # Bracket pairs that enclose notes in school names: ( [ （ 【 open, ) ] ） 】 close.
 # A span runs from an opener to the first closer of any kind on the same line.
@@ -27,8 +30,8 @@ def col_of(c) -> Column:
 
 
 def trim_ws(c) -> Column:
-    """Strip Unicode white space from both ends."""
-    return F.regexp_replace(col_of(c), _EDGE_WHITESPACE, "")
+    """Strip Unicode white space from both ends (a character-set trim, no regex)."""
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def strip_brackets(c) -> Column:

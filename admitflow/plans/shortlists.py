@@ -143,14 +143,14 @@ def export_name(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _shortlist_rows(applicants: DataFrame, pool: DataFrame) -> DataFrame:
-    """Band matches with every export column, the request's file name and list position."""
+    """Band matches with every export column and the request's file name."""
     req = applicants.withColumn("_file", export_file_name(
         "exam_year", request_track("track"), "student_name", "student_id"))
     pool_cols = [x for x in EXPORT_COLUMNS if x not in ("region", "exam_year", "prior_rank")]
     matches = c.band_matches(req, pool.withColumn("pool_track", F.col("track")),
                              request_cols=("request_id", "_file"),
                              pool_cols=[("pool_track" if x == "track" else x) for x in pool_cols])
-    return c.numbered_shortlists(matches.withColumnRenamed("pool_track", "track"))
+    return matches.withColumnRenamed("pool_track", "track")
 
 
 def workbook_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -158,8 +158,10 @@ def workbook_export(spark: SparkSession, root: str, out_dir: str | None = None)
     rows = _shortlist_rows(_applicants(spark, root), _pool(spark, root))
     out = _out(spark, out_dir, "workbook_export")
     files = write_workbooks(rows, posixpath.join(out, "workbooks"), "request_id", "_file",
-                            EXPORT_COLUMNS, [F.col("list_position")])
-    return files.select(F.col("group_key").cast("bigint").alias("request_id"), "file_name", "data_rows")
+                            EXPORT_COLUMNS, c.shortlist_order())
+    path = replace_table(files, posixpath.join(out, "files"))
+    return spark.read.parquet(path).select(
+        F.col("group_key").cast("bigint").alias("request_id"), "file_name", "data_rows")
 
 
 def _reports(rows: DataFrame) -> DataFrame:
@@ -180,8 +182,8 @@ def html_report(spark: SparkSession, root: str, out_dir: str | None = None) -> D
 def cohort_shortlist_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Every request's numbered shortlist, written as one workbook and one report each."""
     out = _out(spark, out_dir, "cohort_export")
-    rows_path = replace_table(_shortlist_rows(_applicants(spark, root), _pool(spark, root)),
-                              posixpath.join(out, "shortlists"))
+    numbered = c.numbered_shortlists(_shortlist_rows(_applicants(spark, root), _pool(spark, root)))
+    rows_path = replace_table(numbered, posixpath.join(out, "shortlists"))
     rows = spark.read.parquet(rows_path)
     write_workbooks(rows, posixpath.join(out, "workbooks"), "request_id", "_file",
                     EXPORT_COLUMNS, [F.col("list_position")]).collect()

@@ -80,9 +80,11 @@ def read_first_sheet(content: bytes):
             for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", _NS):
                 shared.append(_unescape(_text_of(si)))
         with zf.open(_first_sheet_part(zf)) as part:
+            last_row = 0
             for _event, row in ET.iterparse(part):
                 if row.tag != f"{_M}row":
                     continue
+                last_row = int(row.get("r")) if row.get("r") else last_row + 1
                 values: dict[int, str | None] = {}
                 for pos, c in enumerate(row.findall(f"{_M}c")):
                     ref = c.get("r")
@@ -103,7 +105,7 @@ def read_first_sheet(content: bytes):
                     else:
                         values[idx] = _number_text(v.text)
                 width = max(values) + 1 if values else 0
-                yield int(row.get("r")), [values.get(i) for i in range(width)]
+                yield last_row, [values.get(i) for i in range(width)]
                 row.clear()
 
 
