@@ -120,6 +120,10 @@ def major_means(matches: DataFrame, by=()) -> DataFrame:
     ``major_order`` counts from 1 by ``avg_rank``, ties by major name.
     """
     by = list(by)
+    if by:
+        # One shuffle on ``by`` serves both the per-major aggregate (its keys
+        # include ``by``) and the per-request numbering that follows.
+        matches = matches.repartition(*by)
     means = (matches.where(F.col("major_name").isNotNull())
              .groupBy(*by, "major_name")
              .agg(F.avg("prior_rank").alias("avg_rank"), F.count(F.lit(1)).alias("programmes")))
