@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from admitflow.functions.numbers import coerce_rank
 from admitflow.functions.tracks import request_track
+from admitflow.operators.coverage import covering_counts
 from admitflow.operators.ranges import band_join
 
 MATCH_KEYS = ("region", "exam_year", "track_key")
@@ -88,11 +89,16 @@ def applicant_band_counts(applicants: DataFrame, pool: DataFrame) -> DataFrame:
 
 
 def band_demand(applicants: DataFrame, pool: DataFrame) -> DataFrame:
-    """Per pool row: how many students' latest bands contain its rank."""
-    counts = (band_matches(latest_requests(applicants), pool, request_cols=("student_id",))
-              .groupBy("pool_row_id").agg(F.count(F.lit(1)).alias("students")))
-    return (pool.select("pool_row_id").join(counts, "pool_row_id", "left")
-            .select("pool_row_id", F.coalesce("students", F.lit(0)).cast("bigint").alias("students")))
+    """Per pool row: how many students' latest bands contain its rank.
+
+    Counted by a sweep over band edges (``coverage.covering_counts``), so the
+    cost grows with requests plus programmes, not with the matching pairs.
+    """
+    bands = keyed_requests(latest_requests(applicants)).select(*MATCH_KEYS, "best_rank", "worst_rank")
+    pts = ranked_pool(pool).select("pool_row_id", *MATCH_KEYS, "prior_rank")
+    counted = covering_counts(pts, bands, MATCH_KEYS, "prior_rank", "best_rank", "worst_rank",
+                              RANK_BUCKET_WIDTH, out="students")
+    return counted.select("pool_row_id", "students")
 
 
 def validate_requests(applicants: DataFrame) -> DataFrame:

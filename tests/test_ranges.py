@@ -103,3 +103,19 @@ def test_score_at_rank(spark, rows, probes):
     got = Counter(tuple(r) for r in score_at_rank(pts, _sheet_df(spark, rows), "q", keys).collect())
     want = Counter((r, y, t, q, brute(r, y, t, q)) for r, y, t, q in probes)
     assert got == want
+
+
+@SLOW
+@given(points=points_st, intervals=intervals_st, width=st.sampled_from([1, 7, 64, 1000]))
+def test_covering_counts_equal_pair_counts(spark, points, intervals, width):
+    from admitflow.operators.coverage import covering_counts
+
+    pts = spark.createDataFrame(points, "pid long, k string, v long")
+    ivs = spark.createDataFrame(intervals, "iid long, k string, lo long, hi long")
+    got = Counter(tuple(r) for r in covering_counts(pts, ivs, ["k"], "v", "lo", "hi", width)
+                  .select("pid", "k", "v", "covering").collect())
+    want = Counter((pid, pk, v, sum(1 for _i, ik, lo, hi in intervals
+                                    if ik is not None and ik == pk and None not in (lo, hi, v)
+                                    and lo <= v <= hi))
+                   for pid, pk, v in points)
+    assert got == want
