@@ -155,3 +155,15 @@ def seat_changes(plans: DataFrame) -> DataFrame:
     return (rows.join(prior, prog + ["exam_year"], "inner")
             .select(*prog, "exam_year", "seats", "prior_seats",
                     (F.col("seats") - F.col("prior_seats")).alias("seat_change")))
+
+
+def tier_rank_summary(enriched: DataFrame) -> DataFrame:
+    """Per region, year, track and school tier: ranked plan rows and their rank range.
+
+    Rows without a last-year rank are left out; schools without a tier (or not
+    in the directory) form the null tier.
+    """
+    return (enriched.where(F.col("prior_rank").isNotNull())
+            .groupBy("region", "exam_year", "track", "tier")
+            .agg(F.count(F.lit(1)).alias("plan_rows"), F.min("prior_rank").alias("best_rank"),
+                 F.avg("prior_rank").alias("avg_rank"), F.max("prior_rank").alias("worst_rank")))

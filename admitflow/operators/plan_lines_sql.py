@@ -134,6 +134,13 @@ SELECT source_file AS path, row_no, school_code, school_name, province, city, is
 FROM school_listings
 """
 
+TIER_RANK_SUMMARY = f"""
+SELECT region, exam_year, track, tier, count(*) AS plan_rows, min(prior_rank) AS best_rank,
+       avg(prior_rank) AS avg_rank, max(prior_rank) AS worst_rank
+FROM ({ENRICHED_PLANS}) e WHERE prior_rank IS NOT NULL
+GROUP BY region, exam_year, track, tier
+"""
+
 QUERIES = {
     "eligible_plans": ELIGIBLE_PLANS,
     "split_tracks": SPLIT_TRACKS,
@@ -153,4 +160,5 @@ QUERIES = {
     "dataset_publish": ENRICHED_PLANS,
     "dataset_load": DATASET_LOAD,
     "workbook_scan": WORKBOOK_SCAN,
+    "tier_rank_summary": TIER_RANK_SUMMARY,
 }

@@ -219,3 +219,8 @@ def plan_refresh_all(spark: SparkSession, root: str, out_dir: str | None = None)
     directory = publish_directory(spark, listings, out)
     prepared = publish_by_track(spark, _prepared(spark, root, directory), out, "prepared_plans")
     return publish_by_track(spark, _enriched(spark, root, prepared), out, "enriched_plans")
+
+
+def tier_rank_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rank range of enriched plan rows per region, year, track and school tier."""
+    return p.tier_rank_summary(_enriched(spark, root, _prepared(spark, root)))

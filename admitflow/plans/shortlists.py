@@ -124,6 +124,10 @@ def band_demand(spark: SparkSession, root: str) -> DataFrame:
     return c.band_demand(_applicants(spark, root), _pool(spark, root))
 
 
+def band_position_split(spark: SparkSession, root: str) -> DataFrame:
+    return c.band_position_split(_applicants(spark, root), _pool(spark, root))
+
+
 def cohort_major_summary(spark: SparkSession, root: str) -> DataFrame:
     return c.cohort_major_summary(_applicants(spark, root), _pool(spark, root))
 
