@@ -76,12 +76,32 @@ def keyed_sheet_lines(sheets: DataFrame) -> DataFrame:
             .where(F.col("track").isNotNull() & F.col("score").isNotNull()))
 
 
-def join_cutoff(plans_by_track: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Left join of plan lines per track with last year's cutoff rows by exact names."""
+def _left_join(left: DataFrame, right: DataFrame, keys, null_safe: bool) -> DataFrame:
+    """Left equi-join on ``keys``; with ``null_safe`` a null key matches a null key.
+
+    Null-safe equality still plans a hash or sort-merge join.
+    """
+    if not null_safe:
+        return left.join(right, list(keys), "left")
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
+def join_cutoff(plans_by_track: DataFrame, cutoffs: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Left join of plan lines per track with last year's cutoff rows by exact names.
+
+    Nulls never match unless ``null_safe``, which matches a missing name with a
+    missing name as a spreadsheet merge would.
+    """
     c = keyed_cutoffs(cutoffs).select(
         "region", "track", F.col("plan_year").alias("exam_year"), "school_name", "major_name",
         "cutoff_score")
-    return plans_by_track.join(c, ["region", "track", "exam_year", "school_name", "major_name"], "left")
+    return _left_join(plans_by_track, c, ["region", "track", "exam_year", "school_name", "major_name"],
+                      null_safe)
 
 
 def join_rank(cutoffs: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -99,17 +119,21 @@ def join_rank(cutoffs: DataFrame, sheets: DataFrame) -> DataFrame:
                     "prior_rank"))
 
 
-def enrich_plans(prepared: DataFrame, cutoffs: DataFrame, sheets: DataFrame) -> DataFrame:
+def enrich_plans(prepared: DataFrame, cutoffs: DataFrame, sheets: DataFrame,
+                 null_safe: bool = False) -> DataFrame:
     """Prepared plan rows with last year's cutoff score and its listed rank.
 
     Every prepared row survives (left joins); repeated matches multiply rows
-    and nothing is de-duplicated.
+    and nothing is de-duplicated. ``null_safe`` lets null keys match null keys
+    (a plan without a cutoff then takes a sheet line without a score).
     """
-    with_score = join_cutoff(prepared, cutoffs)
-    s = keyed_sheet_lines(sheets).select(
-        "region", "track", (F.col("exam_year") + 1).alias("exam_year"),
-        F.col("score").alias("cutoff_score"), F.col("cumulative").alias("prior_rank"))
-    return (with_score.join(s, ["region", "track", "exam_year", "cutoff_score"], "left")
+    with_score = join_cutoff(prepared, cutoffs, null_safe)
+    lines = sheets.withColumn("track", sheet_track("track")).where(F.col("track").isNotNull())
+    if not null_safe:
+        lines = lines.where(F.col("score").isNotNull())
+    s = lines.select("region", "track", (F.col("exam_year") + 1).alias("exam_year"),
+                     F.col("score").alias("cutoff_score"), F.col("cumulative").alias("prior_rank"))
+    return (_left_join(with_score, s, ["region", "track", "exam_year", "cutoff_score"], null_safe)
             .select(*ENRICHED_COLUMNS))
 
 

@@ -91,3 +91,18 @@ def test_summary_pages_agree_with_rank_sheets(spark, small):
     mismatches = scores.page_rank_reconcile(spark, small).count()
     assert extracted > 0
     assert mismatches < extracted / 20
+
+
+def test_pages_read_from_a_folder(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from admitflow.sources.pages import scan_pages
+
+    # Made-up saved pages: one summary table, one without any table.
+    (tmp_path / "a.html").write_bytes(_summary("<tr><td>700</td><td>1</td><td>1</td><td>2</td><td>2</td></tr>"))
+    (tmp_path / "b.html").write_bytes("<p>无表格</p>".encode("gb18030"))
+    pages = scan_pages(spark, str(tmp_path)).withColumn("page_id", F.monotonically_increasing_id())
+    reasons = [r.reason for r in sp.page_quarantine(pages).collect()]
+    rows = sp.clean_score_tables(pages).select("score", "physics_count", "history_count").collect()
+    assert reasons == ["no_table"]
+    assert [tuple(r) for r in rows] == [(700, 1, 2)]

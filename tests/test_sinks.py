@@ -39,3 +39,23 @@ def test_workbook_export_writes_one_file_per_request(spark, small, tmp_path):
     written = {p.name for p in (tmp_path / "export" / "workbooks").iterdir()}
     assert {r.file_name for r in files} == written
     assert all(r.data_rows > 0 for r in files)
+
+
+def test_null_safe_enrichment_matches_missing_keys(spark):
+    from admitflow.operators.plan_lines import enrich_plans
+
+    prepared = spark.createDataFrame(
+        [(1, "physics", "甲省", 2024, None, "甲大学", None, "数学", None, None, 3, None, None, None, None)],
+        "plan_row_id long, track string, region string, exam_year int, school_code string, "
+        "school_name string, major_code string, major_name string, note string, elective string, "
+        "seats long, fee_label string, province string, city string, tier string")
+    cutoffs = spark.createDataFrame([("甲省", 2023, "物理", "甲大学", "数学", None)],
+                                    "region string, exam_year int, track string, school_name string, "
+                                    "major_name string, cutoff_score long")
+    sheets = spark.createDataFrame([("甲省", 2023, "物理", None, 100, None)],
+                                   "region string, exam_year int, track string, score long, "
+                                   "head_count long, cumulative long")
+    plain = enrich_plans(prepared, cutoffs, sheets).collect()
+    assert [(r.cutoff_score, r.prior_rank) for r in plain] == [(None, None)]
+    safe = enrich_plans(prepared, cutoffs, sheets, null_safe=True).count()
+    assert safe == 1
