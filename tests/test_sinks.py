@@ -59,3 +59,17 @@ def test_null_safe_enrichment_matches_missing_keys(spark):
     assert [(r.cutoff_score, r.prior_rank) for r in plain] == [(None, None)]
     safe = enrich_plans(prepared, cutoffs, sheets, null_safe=True).count()
     assert safe == 1
+
+
+def test_catalog_refresh_twice_leaves_the_same_tables(spark, small, tmp_path):
+    from tests.multiset import spark_rows
+
+    out = str(tmp_path / "catalog")
+    first = spark_rows(catalog.plan_refresh_all(spark, small, out_dir=out))
+    tables = ["school_info", "prepared_plans", "enriched_plans", "scraped_scores"]
+    before = {t: spark_rows(spark.read.parquet(f"{out}/{t}")) for t in tables}
+    second = spark_rows(catalog.plan_refresh_all(spark, small, out_dir=out))
+    after = {t: spark_rows(spark.read.parquet(f"{out}/{t}")) for t in tables}
+    assert first == second
+    assert before == after
+    assert any(p.name.endswith(".xlsx") for p in (tmp_path / "catalog" / "workbooks").iterdir())
