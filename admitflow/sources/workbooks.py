@@ -109,6 +109,10 @@ def read_first_sheet(content: bytes):
                 row.clear()
 
 
+# Rows per output batch: a sheet can hold a million rows, which are handed
+# back to Spark in chunks rather than all at once.
+ROWS_PER_BATCH = 10_000
+
 SHEET_ROWS = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("row_no", T.LongType()),
@@ -127,26 +131,32 @@ def scan_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
 
+    def flush(paths, row_nos, headers, cells):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(paths, pa.string()), pa.array(row_nos, pa.int64()),
+             pa.array(headers, pa.list_(pa.string())), pa.array(cells, pa.list_(pa.string()))],
+            names=["path", "row_no", "header", "cells"])
+
     def run(batches):
         for batch in batches:
-            paths, row_nos, headers, cells = [], [], [], []
             for path, content in zip(batch.column("path").to_pylist(),
                                      batch.column("content").to_pylist()):
                 name = posixpath.basename(path)
                 header = None
+                paths, row_nos, headers, cells = [], [], [], []
                 for row_no, values in read_first_sheet(content):
                     if header is None:
                         header = [v if v is not None else "" for v in values]
                         continue
-                    padded = (values + [None] * len(header))[:len(header)]
                     paths.append(name)
                     row_nos.append(row_no)
                     headers.append(header)
-                    cells.append(padded)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(paths, pa.string()), pa.array(row_nos, pa.int64()),
-                 pa.array(headers, pa.list_(pa.string())), pa.array(cells, pa.list_(pa.string()))],
-                names=["path", "row_no", "header", "cells"])
+                    cells.append((values + [None] * len(header))[:len(header)])
+                    if len(paths) >= ROWS_PER_BATCH:
+                        yield flush(paths, row_nos, headers, cells)
+                        paths, row_nos, headers, cells = [], [], [], []
+                if paths:
+                    yield flush(paths, row_nos, headers, cells)
 
     return files.mapInArrow(run, SHEET_ROWS)
 
