@@ -18,8 +18,12 @@ from admitflow.operators.coverage import covering_counts
 from admitflow.operators.ranges import band_join
 
 MATCH_KEYS = ("region", "exam_year", "track_key")
-# Rank buckets for the band join; near the typical band width (about 11,000),
-# so a request spans a handful of buckets.
+# Band joins size their rank buckets per region, year and track from the
+# requests' median band width (see ranges.band_join).
+BAND_BUCKETS = None
+# Rank buckets of the coverage sweep (a window runs over one bucket's values),
+# and of band joins over a stream of requests, which cannot aggregate their own
+# band widths first; about a third of a typical band.
 RANK_BUCKET_WIDTH = 4096
 
 
@@ -52,7 +56,7 @@ def latest_requests(applicants: DataFrame) -> DataFrame:
 
 
 def band_matches(requests: DataFrame, pool: DataFrame, request_cols=("request_id",),
-                 pool_cols=("pool_row_id",), width: int = RANK_BUCKET_WIDTH) -> DataFrame:
+                 pool_cols=("pool_row_id",), width: int | None = BAND_BUCKETS) -> DataFrame:
     """Every (request, pool row) pair whose rank lies in the request's band.
 
     ``requests`` need region, exam_year, track, best_rank and worst_rank;
@@ -64,9 +68,10 @@ def band_matches(requests: DataFrame, pool: DataFrame, request_cols=("request_id
     return band_join(pts, req, MATCH_KEYS, "prior_rank", "best_rank", "worst_rank", width)
 
 
-def cohort_band_join(applicants: DataFrame, pool: DataFrame) -> DataFrame:
+def cohort_band_join(applicants: DataFrame, pool: DataFrame,
+                     width: int | None = BAND_BUCKETS) -> DataFrame:
     """One row per request and pool row in its band: request_id, pool_row_id, prior_rank."""
-    return band_matches(applicants, pool).select("request_id", "pool_row_id", "prior_rank")
+    return band_matches(applicants, pool, width=width).select("request_id", "pool_row_id", "prior_rank")
 
 
 def latest_request_shortlist(applicants: DataFrame, pool: DataFrame) -> DataFrame:

@@ -219,6 +219,6 @@ def enriched_plan_shortlist(spark: SparkSession, root: str) -> DataFrame:
     req = c.keyed_requests(_applicants(spark, root)).select(
         "region", "exam_year", "track_key", "request_id", "best_rank", "worst_rank")
     matched = band_join(enriched, req, c.MATCH_KEYS, "prior_rank", "best_rank", "worst_rank",
-                        c.RANK_BUCKET_WIDTH)
+                        c.BAND_BUCKETS)
     return matched.select("request_id", "plan_row_id", F.col("plan_track").alias("track"), "prior_rank")
 

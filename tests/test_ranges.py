@@ -18,7 +18,7 @@ SLOW = settings(max_examples=25, deadline=None,
 
 
 @SLOW
-@given(points=points_st, intervals=intervals_st, width=st.sampled_from([1, 7, 64, 1000]))
+@given(points=points_st, intervals=intervals_st, width=st.sampled_from([None, 1, 7, 64, 1000]))
 def test_band_join_equals_nested_loops(spark, points, intervals, width):
     pts = spark.createDataFrame(points, "pid long, k string, v long")
     ivs = spark.createDataFrame(intervals, "iid long, k string, lo long, hi long")
@@ -33,6 +33,7 @@ def test_band_join_survives_huge_bands(spark):
     pts = spark.createDataFrame([(1, "a", 5), (2, "a", 10**9)], "pid long, k string, v long")
     ivs = spark.createDataFrame([(1, "a", -10**12, 10**12)], "iid long, k string, lo long, hi long")
     assert sorted(r.pid for r in band_join(pts, ivs, ["k"], "v", "lo", "hi", 4096).collect()) == [1, 2]
+    assert sorted(r.pid for r in band_join(pts, ivs, ["k"], "v", "lo", "hi", None).collect()) == [1, 2]
 
 
 sheet_st = st.lists(st.tuples(st.sampled_from(["r1", "r2"]), st.sampled_from([2020, 2021]),
