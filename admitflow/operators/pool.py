@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from admitflow.functions.tracks import PHYSICS, request_track, validate_track
 from admitflow.operators.cohort import major_means, ranked_pool, shortlist_order
 
-# The reference run: a physics student looking at ranks 49,000 to 51,000.
+# Defaults: a physics student looking at ranks 49,000 to 51,000.
 DEFAULT_TRACK_LABEL = "理"
 DEFAULT_RANK_FROM = 49000
 DEFAULT_RANK_TO = 51000
