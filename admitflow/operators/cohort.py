@@ -83,7 +83,7 @@ def latest_request_shortlist(applicants: DataFrame, pool: DataFrame) -> DataFram
 
 def applicant_band_counts(applicants: DataFrame, pool: DataFrame) -> DataFrame:
     """Per request: matching pool rows (repeats counted) and distinct school codes."""
-    counts = (band_matches(applicants, pool, pool_cols=("pool_row_id", "school_code"))
+    counts = (band_matches(applicants, pool, pool_cols=("school_code",))
               .groupBy("request_id")
               .agg(F.count(F.lit(1)).alias("programmes"),
                    F.count_distinct("school_code").alias("schools")))
@@ -144,7 +144,7 @@ def major_means(matches: DataFrame, by=()) -> DataFrame:
 
 def cohort_major_summary(applicants: DataFrame, pool: DataFrame) -> DataFrame:
     """Per request and major among its band matches: mean rank, count and order."""
-    matches = band_matches(applicants, pool, pool_cols=("pool_row_id", "major_name"))
+    matches = band_matches(applicants, pool, pool_cols=("major_name",))
     return (major_means(matches, by=("request_id",))
             .select("request_id", "major_name", "avg_rank", "programmes", "major_order"))
 
@@ -156,7 +156,7 @@ def band_position_split(applicants: DataFrame, pool: DataFrame) -> DataFrame:
     the student's own rank, safe otherwise. Requests without matches get 0 and
     0; a request without an own rank gets nulls.
     """
-    matches = band_matches(applicants, pool, request_cols=("request_id", "student_rank"))
+    matches = band_matches(applicants, pool, request_cols=("request_id", "student_rank"), pool_cols=())
     counts = (matches.groupBy("request_id")
               .agg(F.count(F.when(F.col("prior_rank") < F.col("student_rank"), 1)).alias("reach"),
                    F.count(F.when(F.col("prior_rank") >= F.col("student_rank"), 1)).alias("safety")))
