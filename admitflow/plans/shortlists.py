@@ -22,7 +22,6 @@ from admitflow.sinks.tables import replace_table
 # Columns of a shortlist as exported to workbooks and reports.
 EXPORT_COLUMNS = ("pool_row_id", "region", "exam_year", "track", "school_code", "school_name",
                   "major_code", "major_name", "prior_rank", "seats", "tuition")
-REPORT_ORDER = "major_name ASC NULLS LAST, prior_rank ASC, pool_row_id ASC"
 DEFAULT_STUDENT = "王程"
 
 
@@ -169,7 +168,7 @@ def workbook_export(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def _reports(rows: DataFrame) -> DataFrame:
-    return html_documents(rows, ["request_id", "_file"], EXPORT_COLUMNS, REPORT_ORDER)
+    return html_documents(rows, ["request_id", "_file"], EXPORT_COLUMNS, c.shortlist_order())
 
 
 def html_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -200,7 +199,7 @@ def pool_report_dump(spark: SparkSession, root: str, out_dir: str | None = None)
     """The whole physics pool of each region and year as one HTML report (unfiltered)."""
     pool = _pool(spark, root)
     docs = html_documents(pl.physics_pool(pool), ["region", "exam_year"], pool.columns,
-                          "pool_row_id ASC")
+                          [F.col("pool_row_id")])
     out = _out(spark, out_dir, "pool_report")
     path = replace_table(docs, posixpath.join(out, "reports_table"))
     docs = spark.read.parquet(path)

@@ -29,3 +29,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small):
     text = plan_text(eligible_plans(read_table(spark, small, "plan_rows")).select("plan_row_id"))
     assert "PushedFilters: [IsNotNull(plan_kind), IsNotNull(batch), EqualTo(plan_kind,非定向), EqualTo(batch,本科批)]" in text
     assert "ReadSchema: struct<plan_row_id:bigint,plan_kind:string,batch:string>" in text
+
+
+def test_top_k_limits_groups_before_the_shuffle(spark, small):
+    text = job("top_programmes_per_major")(spark, small)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = text.split("Exchange hashpartitioning", 1)[1]
+    assert "WindowGroupLimit" in before_shuffle

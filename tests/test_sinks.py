@@ -27,7 +27,9 @@ def test_publish_replaces_earlier_rows(spark, small, tmp_path):
 def test_html_document_is_exact(spark):
     df = spark.createDataFrame([(1, "a<b", 2.0, None), (1, "c&d", 1.0, 7)],
                                "g long, s string, d double, n long")
-    html = html_documents(df, ["g"], ["s", "d", "n"], "d ASC").collect()[0].html
+    from pyspark.sql import functions as F
+
+    html = html_documents(df, ["g"], ["s", "d", "n"], [F.col("d")]).collect()[0].html
     assert html == (HTML_HEAD + "<th>s</th><th>d</th><th>n</th></tr>"
                     "<tr><td>c&amp;d</td><td>1.0</td><td>7</td></tr>"
                     "<tr><td>a&lt;b</td><td>2.0</td><td></td></tr>" + HTML_TAIL)
