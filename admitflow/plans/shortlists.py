@@ -16,7 +16,7 @@ from admitflow.operators.reports import html_documents
 from admitflow.plans.catalog import _enriched, _prepared
 from admitflow.schemas import read_table
 from admitflow.session import shared_dir
-from admitflow.sinks.files import write_text_files, write_workbooks
+from admitflow.sinks.files import write_shortlist_files, write_text_files, write_workbooks
 from admitflow.sinks.tables import replace_table
 
 # Columns of a shortlist as exported to workbooks and reports.
@@ -167,32 +167,30 @@ def workbook_export(spark: SparkSession, root: str, out_dir: str | None = None)
         F.col("group_key").cast("bigint").alias("request_id"), "file_name", "data_rows")
 
 
-def _reports(rows: DataFrame) -> DataFrame:
-    return html_documents(rows, ["request_id", "_file"], EXPORT_COLUMNS, c.shortlist_order())
-
-
 def html_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """One HTML document per request with matches, also written as files."""
+    """One HTML document per request with matches, written as files in the same pass."""
     rows = _shortlist_rows(_applicants(spark, root), _pool(spark, root))
+    rows = rows.withColumn("_html_file", F.regexp_replace("_file", r"\.xlsx$", ".html"))
     out = _out(spark, out_dir, "html_report")
-    docs = _reports(rows).withColumn("_html_file", F.regexp_replace("_file", r"\.xlsx$", ".html"))
-    path = replace_table(docs, posixpath.join(out, "reports_table"))
-    docs = spark.read.parquet(path)
-    write_text_files(docs, posixpath.join(out, "reports"), "_html_file", "html").collect()
-    return docs.select("request_id", "html")
+    docs = html_documents(rows, ["request_id", "_html_file"], EXPORT_COLUMNS, c.shortlist_order(),
+                          out_dir=posixpath.join(out, "reports"), file_col="_html_file")
+    path = replace_table(docs.select("request_id", "html"), posixpath.join(out, "reports_table"))
+    return spark.read.parquet(path)
 
 
 def cohort_shortlist_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Every request's numbered shortlist, written as one workbook and one report each."""
+    """Every request's numbered shortlist, written as one workbook and one report each.
+
+    One shuffle and sort by request feed a single pass that streams each
+    request's rows into its workbook and report and numbers them; the
+    numbering is published as a table.
+    """
     out = _out(spark, out_dir, "cohort_export")
-    numbered = c.numbered_shortlists(_shortlist_rows(_applicants(spark, root), _pool(spark, root)))
-    rows_path = replace_table(numbered, posixpath.join(out, "shortlists"))
-    rows = spark.read.parquet(rows_path)
-    write_workbooks(rows, posixpath.join(out, "workbooks"), "request_id", "_file",
-                    EXPORT_COLUMNS, [F.col("list_position")]).collect()
-    docs = _reports(rows).withColumn("_html_file", F.regexp_replace("_file", r"\.xlsx$", ".html"))
-    write_text_files(docs, posixpath.join(out, "reports"), "_html_file", "html").collect()
-    return rows.select("request_id", "pool_row_id", "list_position")
+    rows = _shortlist_rows(_applicants(spark, root), _pool(spark, root))
+    positions = write_shortlist_files(rows, out, "request_id", "_file", "pool_row_id",
+                                      EXPORT_COLUMNS, c.shortlist_order())
+    path = replace_table(positions, posixpath.join(out, "shortlists"))
+    return spark.read.parquet(path).select("request_id", "pool_row_id", "list_position")
 
 
 def pool_report_dump(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -75,3 +75,24 @@ def test_catalog_refresh_twice_leaves_the_same_tables(spark, small, tmp_path):
     assert first == second
     assert before == after
     assert any(p.name.endswith(".xlsx") for p in (tmp_path / "catalog" / "workbooks").iterdir())
+
+
+def test_cohort_export_writes_a_workbook_and_a_report_per_request(spark, small, tmp_path):
+    from collections import Counter
+
+    from admitflow.sources.workbooks import scan_workbooks
+
+    out = str(tmp_path / "cohort")
+    rows = shortlists.cohort_shortlist_export(spark, small, out_dir=out).collect()
+    per_request = Counter(r.request_id for r in rows)
+    books = {p.name for p in (tmp_path / "cohort" / "workbooks").iterdir()}
+    reports = {p.name for p in (tmp_path / "cohort" / "reports").iterdir()}
+    assert {b[:-5] for b in books} == {r[:-5] for r in reports}
+    assert len(books) <= len(per_request)
+    # Positions run 1..n within each request.
+    positions = {}
+    for r in rows:
+        positions.setdefault(r.request_id, []).append(r.list_position)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in positions.values())
+    sheet_rows = scan_workbooks(spark, str(tmp_path / "cohort" / "workbooks")).count()
+    assert 0 < sheet_rows <= len(rows)
