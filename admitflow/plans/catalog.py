@@ -35,28 +35,34 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 # --- school directory -------------------------------------------------------
 
 def union_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Every listing row with its file order (history file 0, physics 1) and global listing position."""
     listings = read_table(spark, root, "school_listings")
     return d.union_listings(listings).select("source_file", "row_no", "source_order", "listing_order")
 
 
 def first_per_school(spark: SparkSession, root: str) -> DataFrame:
+    """The first listing row of each school name in listing order; later rows are dropped."""
     return d.first_per_school(read_table(spark, root, "school_listings"))
 
 
 def school_labels(spark: SparkSession, root: str) -> DataFrame:
+    """City label (capital marked) and tier tags of every listing row."""
     return d.school_labels(read_table(spark, root, "school_listings"))
 
 
 def school_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Schools whose listing rows disagree on an attribute, one row per conflicting column."""
     return d.school_attribute_conflicts(read_table(spark, root, "school_listings"))
 
 
 def school_identity_components(spark: SparkSession, root: str) -> DataFrame:
+    """School codes and bare names linked directly or through others, as one identity per component."""
     return graph.school_identity_components(read_table(spark, root, "plan_rows"),
                                             read_table(spark, root, "school_listings"))
 
 
 def tier_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Number of directory schools per province and tier."""
     return d.tier_summary(d.school_directory(read_table(spark, root, "school_listings")))
 
 
@@ -95,44 +101,53 @@ def sql_table_replace(spark: SparkSession, root: str, url: str | None = None,
 # --- plan lines -------------------------------------------------------------
 
 def eligible_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of plan lines for open places in the undergraduate batch."""
     return p.eligible_plans(read_table(spark, root, "plan_rows")).select("plan_row_id")
 
 
 def split_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Each plan line once per track its label names."""
     return p.split_tracks(read_table(spark, root, "plan_rows")).select("plan_row_id", "track")
 
 
 def strip_brackets(spark: SparkSession, root: str) -> DataFrame:
+    """Every plan school name with its bracketed notes removed."""
     return read_table(spark, root, "plan_rows").select(
         "plan_row_id", strip_brackets_expr("school_name").alias("bare_name"))
 
 
 def fee_label(spark: SparkSession, root: str) -> DataFrame:
+    """The tuition and length-of-study label of every plan line."""
     return read_table(spark, root, "plan_rows").select("plan_row_id", fee_label_expr().alias("fee_label"))
 
 
 def join_school(spark: SparkSession, root: str) -> DataFrame:
+    """Province, city label and tier of every plan line's school, matched by bracket-free name."""
     directory = d.school_directory(read_table(spark, root, "school_listings"))
     return p.join_school(read_table(spark, root, "plan_rows"), directory).select(
         "plan_row_id", "province", "city", "tier")
 
 
 def join_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """Last year's cutoff score for every plan line and track, by exact school and major names."""
     rows = p.split_tracks(read_table(spark, root, "plan_rows"))
     return p.join_cutoff(rows, read_table(spark, root, "cutoff_rows")).select(
         "plan_row_id", "track", "cutoff_score")
 
 
 def join_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Every cutoff score with the rank the sheet lists for exactly that score."""
     return p.join_rank(read_table(spark, root, "cutoff_rows"), read_table(spark, root, "rank_sheets"))
 
 
 def unmatched_schools(spark: SparkSession, root: str) -> DataFrame:
+    """Bracket-free plan school names with no directory entry, and how many plan lines they affect."""
     directory = d.school_directory(read_table(spark, root, "school_listings"))
     return p.unmatched_schools(read_table(spark, root, "plan_rows"), directory)
 
 
 def duplicate_cutoff_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Cutoff keys held by two or more rows, with the spread of their scores."""
     key = ["region", "exam_year", "track", "school_name", "major_name"]
     c = (read_table(spark, root, "cutoff_rows").withColumn("track", sheet_track("track"))
          .where(F.col("track").isNotNull()))
@@ -144,14 +159,17 @@ def duplicate_cutoff_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_programmes(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible programmes per track that had no cutoff row the year before."""
     return p.new_programmes(read_table(spark, root, "plan_rows"), read_table(spark, root, "cutoff_rows"))
 
 
 def seats_by_school(spark: SparkSession, root: str) -> DataFrame:
+    """Plan lines and seats per region, year, track and school code among eligible lines."""
     return p.seats_by_school(read_table(spark, root, "plan_rows"))
 
 
 def seat_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each programme's planned seats against the year before."""
     return p.seat_changes(read_table(spark, root, "plan_rows"))
 
 

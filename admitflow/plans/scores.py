@@ -30,58 +30,71 @@ def _pages(spark, root):
 # --- rank sheets ------------------------------------------------------------
 
 def rank_from_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed score's rank computed from head counts, ignoring the listed cumulative."""
     return sh.rank_from_counts(_sheets(spark, root))
 
 
 def rank_sheet_check(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet lines whose listed cumulative count differs from the computed rank."""
     return sh.rank_sheet_check(_sheets(spark, root))
 
 
 def score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Head counts per five-point score bin from the rank sheets, bins numbered from the top."""
     return sh.score_histogram(_sheets(spark, root)).select(
         "region", "exam_year", "track", "score_bin", "students", "bin_order")
 
 
 def cutoff_rank_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Every cutoff score's rank, also for scores the sheet does not list."""
     return sh.cutoff_rank_asof(read_table(spark, root, "cutoff_rows"), _sheets(spark, root))
 
 
 def equal_rank_score(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed score mapped to last year's score reached at the same rank."""
     return sh.equal_rank_score(_sheets(spark, root))
 
 
 def applicant_equal_score(spark: SparkSession, root: str) -> DataFrame:
+    """Each applicant's own rank turned into last year's score at that rank."""
     return sh.applicant_equal_score(read_table(spark, root, "applicants"), _sheets(spark, root))
 
 
 def applicant_percentile(spark: SparkSession, root: str) -> DataFrame:
+    """Each applicant's own rank as a percentage of the candidates of their sheet."""
     return sh.applicant_percentile(read_table(spark, root, "applicants"), _sheets(spark, root))
 
 
 def cutoff_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each programme's lowest cutoff score and its rank against the year before."""
     return sh.cutoff_trend(read_table(spark, root, "cutoff_rows"), _sheets(spark, root))
 
 
 # --- saved pages ------------------------------------------------------------
 
 def page_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Every saved page body decoded as UTF-8, flagging bodies that needed replacements."""
     return sp.decode_pages(_pages(spark, root)).select("page_id", "text", "bad_bytes")
 
 
 def score_page_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Per page URL: the latest fetch and the number of fetches."""
     return sp.latest_fetches(_pages(spark, root).select("url", "page_id", "fetched_at"))
 
 
 def html_table_positional(spark: SparkSession, root: str) -> DataFrame:
+    """Five positional text cells per row of each page's first table, or an error row."""
     return sp.positional_rows(_pages(spark, root)).select(
         "page_id", "row_no", *sp.POSITIONAL_COLUMNS, "error")
 
 
 def html_table_headed(spark: SparkSession, root: str) -> DataFrame:
+    """Header names and cell texts per row of each page's first table, or an error row."""
     return sp.headed_rows(_pages(spark, root)).select("page_id", "row_no", "headers", "cells", "error")
 
 
 def page_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every page fetch whose score table cannot be cleaned, with the first reason."""
     return sp.page_quarantine(_pages(spark, root))
 
 
@@ -133,4 +146,5 @@ def score_table_scrape(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def page_rank_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Scores where a summary page's head count differs from its rank sheet."""
     return sp.page_rank_reconcile(_pages(spark, root), _sheets(spark, root))

@@ -40,23 +40,28 @@ def _applicants(spark, root):
 # --- pool-only queries ------------------------------------------------------
 
 def coerce_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Every pool row's last-year rank as a number (null where the text is not one)."""
     return pl.coerce_ranks(_pool(spark, root))
 
 
 def rank_band(spark: SparkSession, root: str, rank_from=pl.DEFAULT_RANK_FROM,
               rank_to=pl.DEFAULT_RANK_TO) -> DataFrame:
+    """Pool rows whose last-year rank lies inside the band, both ends included."""
     return pl.rank_band(_pool(spark, root), rank_from, rank_to)
 
 
 def avg_rank_by_major(spark: SparkSession, root: str) -> DataFrame:
+    """Mean last-year rank and row count per region, year, track and major."""
     return pl.avg_rank_by_major(_pool(spark, root))
 
 
 def top_programmes_per_major(spark: SparkSession, root: str) -> DataFrame:
+    """The three best-ranked programmes per region, year, track and major."""
     return pl.top_programmes_per_major(_pool(spark, root))
 
 
 def approx_rank_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of last-year ranks per region, year and track."""
     return pl.approx_rank_quantiles(_pool(spark, root))
 
 
@@ -98,6 +103,7 @@ def student_shortlist(spark: SparkSession, root: str, region: str | None = None,
 def shortlist_major_summary(spark: SparkSession, root: str, region: str | None = None,
                             exam_year: int | None = None, track_label: str = pl.DEFAULT_TRACK_LABEL,
                             rank_from=pl.DEFAULT_RANK_FROM, rank_to=pl.DEFAULT_RANK_TO) -> DataFrame:
+    """Mean rank per major of one student's shortlist, majors numbered by that mean."""
     pool = _pool(spark, root)
     if region is None or exam_year is None:
         region, exam_year = _default_request(pool, track_label)
@@ -108,26 +114,32 @@ def shortlist_major_summary(spark: SparkSession, root: str, region: str | None =
 # --- cohorts ----------------------------------------------------------------
 
 def cohort_band_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every request matched with every pool programme whose last-year rank lies in its band."""
     return c.cohort_band_join(_applicants(spark, root), _pool(spark, root))
 
 
 def latest_request_shortlist(spark: SparkSession, root: str) -> DataFrame:
+    """Band matches of each student's latest request only."""
     return c.latest_request_shortlist(_applicants(spark, root), _pool(spark, root))
 
 
 def applicant_band_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per request: programmes and distinct schools inside its band."""
     return c.applicant_band_counts(_applicants(spark, root), _pool(spark, root))
 
 
 def band_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per pool programme: how many students' latest bands contain its last-year rank."""
     return c.band_demand(_applicants(spark, root), _pool(spark, root))
 
 
 def band_position_split(spark: SparkSession, root: str) -> DataFrame:
+    """Per request: band matches better than the student's own rank (reach) and the rest (safety)."""
     return c.band_position_split(_applicants(spark, root), _pool(spark, root))
 
 
 def cohort_major_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per request and major among its matches: mean rank, count, and order by mean."""
     return c.cohort_major_summary(_applicants(spark, root), _pool(spark, root))
 
 
@@ -140,6 +152,7 @@ def applicant_validation(spark: SparkSession, root: str, out_dir: str | None = N
 
 
 def export_name(spark: SparkSession, root: str) -> DataFrame:
+    """A safe output file name for every request (year, track, name, student id)."""
     a = _applicants(spark, root)
     return a.select("request_id", export_file_name(
         "exam_year", request_track("track"), "student_name", "student_id").alias("file_name"))
