@@ -16,29 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from admitflow.operators.cohort import latest_requests
 from admitflow.schemas import SCHEMAS
-from admitflow.sinks.files import filesystem
+from admitflow.session import hadoop_path
 
 COLUMNS = tuple(SCHEMAS["applicants"].fieldNames())
 
 
-def _versions(table_dir: str) -> list[int]:
-    from pyarrow import fs as pafs
-
-    fs, base = filesystem(table_dir)
-    if fs.get_file_info(base).type == pafs.FileType.NotFound:
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the complete versions (those with a _SUCCESS marker), ascending."""
+    fs, base = hadoop_path(spark, table_dir)
+    if not fs.exists(base):
         return []
     found = []
-    for info in fs.get_file_info(pafs.FileSelector(base)):
-        name = posixpath.basename(info.path)
-        if info.type == pafs.FileType.Directory and name.startswith("version="):
-            done = fs.get_file_info(posixpath.join(info.path, "_SUCCESS"))
-            if done.type == pafs.FileType.File:
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
                 found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
 def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = _versions(table_dir)
+    versions = _versions(spark, table_dir)
     if not versions:
         return None
     path = posixpath.join(table_dir, f"version={versions[-1]}")
@@ -50,7 +48,7 @@ def merge_latest_requests(spark: SparkSession, table_dir: str, submissions: Data
 
     New students are inserted; a stored request is replaced only by a later one.
     """
-    versions = _versions(table_dir)
+    versions = _versions(spark, table_dir)
     current = read_latest_table(spark, table_dir)
     combined = submissions.select(*COLUMNS)
     if current is not None:
