@@ -16,7 +16,7 @@ from admitflow.operators.reports import html_documents
 from admitflow.plans.catalog import _enriched, _prepared
 from admitflow.schemas import read_table
 from admitflow.session import shared_dir
-from admitflow.sinks.files import write_shortlist_files, write_text_files, write_workbooks
+from admitflow.sinks.files import write_shortlist_files, write_workbooks
 from admitflow.sinks.tables import replace_table
 
 # Columns of a shortlist as exported to workbooks and reports.
@@ -207,17 +207,19 @@ def cohort_shortlist_export(spark: SparkSession, root: str, out_dir: str | None
 
 
 def pool_report_dump(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The whole physics pool of each region and year as one HTML report (unfiltered)."""
+    """The whole physics pool of each region and year as one HTML report (unfiltered).
+
+    Each report is also written as a file, in the same pass that builds it.
+    """
     pool = _pool(spark, root)
-    docs = html_documents(pl.physics_pool(pool), ["region", "exam_year"], pool.columns,
-                          [F.col("pool_row_id")])
+    rows = pl.physics_pool(pool).withColumn(
+        "_name", F.concat(F.lit("pool-"), F.col("region"), F.lit("-"),
+                          F.col("exam_year").cast("string"), F.lit(".html")))
     out = _out(spark, out_dir, "pool_report")
-    path = replace_table(docs, posixpath.join(out, "reports_table"))
-    docs = spark.read.parquet(path)
-    named = docs.withColumn("_name", F.concat(F.lit("pool-"), F.col("region"), F.lit("-"),
-                                              F.col("exam_year").cast("string"), F.lit(".html")))
-    write_text_files(named, posixpath.join(out, "reports"), "_name", "html").collect()
-    return docs.select("region", "exam_year", "html")
+    docs = html_documents(rows, ["region", "exam_year", "_name"], pool.columns, [F.col("pool_row_id")],
+                          out_dir=posixpath.join(out, "reports"), file_col="_name")
+    path = replace_table(docs.select("region", "exam_year", "html"), posixpath.join(out, "reports_table"))
+    return spark.read.parquet(path)
 
 
 def enriched_plan_shortlist(spark: SparkSession, root: str) -> DataFrame:
