@@ -2,11 +2,13 @@
 
 A row holding both a code and a bare name links them; components follow the
 links transitively. Components are found by min-label propagation over the
-distinct edges: every node starts with its own label (codes) or none (names),
-and each round every node takes the smallest label among itself and its
-neighbours. The number of rounds is the graph diameter; each round is two
-aggregations with partial (map-side) combining, and the labels are
-checkpointed to the shared checkpoint folder so lineage stays one round deep.
+distinct edges: every code starts labelled with itself, and each round every
+code takes the smallest label among the codes sharing a name with it. Each
+round also jumps pointers: a code takes its label's label when smaller (every
+label is a code of the same component), so long chains shrink by half each
+round instead of by one link. Each round is a few aggregations and joins with
+partial (map-side) combining, and the labels are checkpointed to the shared
+checkpoint folder so lineage stays one round deep.
 """
 
 from __future__ import annotations
@@ -49,9 +51,12 @@ def min_label_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
                        .agg(F.min("label").alias("name_label")))
         offered = (edges.join(name_labels, "name").groupBy("code")
                    .agg(F.min("name_label").alias("offer")))
-        updated = (labels.join(offered, "code", "left")
-                   .select("code", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed"))
+        spread = (labels.join(offered, "code", "left")
+                  .select("code", "label", F.least("label", F.coalesce("offer", "label")).alias("_new")))
+        hops = spread.select(F.col("code").alias("_via"), F.col("_new").alias("_hop"))
+        updated = (spread.join(hops, spread["_new"] == hops["_via"], "left")
+                   .select("code", F.least("_new", F.coalesce("_hop", "_new")).alias("_next"), "label")
+                   .select("code", F.col("_next").alias("label"), (F.col("_next") < F.col("label")).alias("_changed"))
                    .checkpoint())
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")

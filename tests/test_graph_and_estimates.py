@@ -87,3 +87,37 @@ def test_rank_quantiles_within_rank_error(spark, data_root):
             target = -(-q * n // 1)
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
+
+
+def test_components_of_generated_graphs(spark):
+    import random
+
+    from admitflow.operators.graph import min_label_components
+
+    rng = random.Random(7)
+    for size in (5, 40, 120):
+        # Made-up codes and names; a long chain plus random extra links.
+        codes = [f"{i:04d}" for i in range(size)]
+        names = [f"n{i}" for i in range(size)]
+        edges = [(codes[i], names[i]) for i in range(size)]
+        edges += [(codes[i + 1], names[i]) for i in range(0, size - 1, 2)]
+        edges += [(rng.choice(codes), rng.choice(names)) for _ in range(size // 4)]
+        parent = {}
+
+        def find(x):
+            parent.setdefault(x, x)
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        for c, n in edges:
+            parent[find(("c", c))] = find(("n", n))
+        groups = {}
+        for c in codes:
+            groups.setdefault(find(("c", c)), []).append(c)
+        want = {c: min(g) for g in groups.values() for c in g}
+        e = spark.createDataFrame(edges, "code string, name string")
+        labels = spark.createDataFrame([(c, c) for c in codes], "code string, label string")
+        got = {r.code: r.label for r in min_label_components(e, labels).collect()}
+        assert got == want
