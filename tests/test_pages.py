@@ -106,3 +106,22 @@ def test_pages_read_from_a_folder(spark, tmp_path):
     rows = sp.clean_score_tables(pages).select("score", "physics_count", "history_count").collect()
     assert reasons == ["no_table"]
     assert [tuple(r) for r in rows] == [(700, 1, 2)]
+
+
+def test_score_distribution_publishes_the_cleaned_table(spark, small, tmp_path):
+    from admitflow.sinks.tables import embedded_database_url, read_sql_table
+    from tests.multiset import spark_rows
+
+    out = str(tmp_path / "dist")
+    url = embedded_database_url("scores")
+    hist = scores.score_distribution_report(spark, small, out_dir=out, jdbc_url=url)
+    cleaned = spark.read.parquet(f"{out}/score_table").select(
+        "page_id", "region", "exam_year", "row_no", "score", *sp.COUNT_COLUMNS)
+    assert spark_rows(cleaned) == spark_rows(scores.score_table_extract(spark, small))
+    from_sql = read_sql_table(spark, url, "score_distribution").select(*cleaned.columns)
+    assert spark_rows(from_sql) == spark_rows(cleaned)
+    total = {r.track: r.students for r in hist.groupBy("track").sum("students")
+             .withColumnRenamed("sum(students)", "students").collect()}
+    above = cleaned.where("score >= 300").agg({"physics_count": "sum", "history_count": "sum"}).collect()[0]
+    assert total == {"physics": above["sum(physics_count)"], "history": above["sum(history_count)"]}
+    assert any(p.suffix == ".xlsx" for p in (tmp_path / "dist" / "workbooks").iterdir())
