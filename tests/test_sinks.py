@@ -96,3 +96,21 @@ def test_cohort_export_writes_a_workbook_and_a_report_per_request(spark, small,
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in positions.values())
     sheet_rows = scan_workbooks(spark, str(tmp_path / "cohort" / "workbooks")).count()
     assert 0 < sheet_rows <= len(rows)
+
+
+def test_student_shortlist_with_parameters(spark, small, tmp_path):
+    import pytest
+
+    from admitflow.sources.workbooks import scan_workbooks
+
+    out = str(tmp_path / "one")
+    rows = shortlists.student_shortlist(spark, small, region="澄岚省", exam_year=2023, track_label=" 物理 ",
+                                        rank_from=1, rank_to=10**7, student_name="王程", student_id=3,
+                                        out_dir=out).collect()
+    assert [r.list_position for r in rows] == list(range(1, len(rows) + 1))
+    keys = [((r.major_name is None, r.major_name or ""), r.prior_rank, r.pool_row_id) for r in rows]
+    assert keys == sorted(keys)
+    assert {p.name for p in (tmp_path / "one" / "workbooks").iterdir()} == {"志愿2023-physics-王程-3.xlsx"}
+    assert scan_workbooks(spark, str(tmp_path / "one" / "workbooks")).count() == len(rows)
+    with pytest.raises(ValueError):
+        shortlists.student_shortlist(spark, small, region="澄岚省", exam_year=2023, track_label="综合")
