@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitflow.llm import exact_dedup, mixing, packing, simhash, toxicity
+from admitflow.llm import exact_dedup, mixing, packing, quality, simhash, toxicity, url_filter, vector_search
 from admitflow.llm.common import id_remainder, table
 
 
@@ -39,3 +39,23 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return (toxicity.score_toxicity(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                     (F.col("toxicity") >= 0.3).cast("int").alias("predicted")))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document; a fifth of the ids is held out from training."""
+    docs = table(spark, root, "documents")
+    held_out = id_remainder(5) == 0
+    forest = quality.train(docs, table(spark, root, "labels").where(~held_out))
+    return (quality.score_quality(docs.select("doc_id", "text"), forest)
+            .select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
+                    (F.col("quality") >= 0.3).cast("int").alias("predicted")))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page's url, by rule or by its host's path template."""
+    return url_filter.judge_urls(table(spark, root, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest others of every hundredth vector."""
+    return vector_search.nearest_neighbours(table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
