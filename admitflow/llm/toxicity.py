@@ -3,7 +3,7 @@
 Many simple voters (word lists, patterns, and words that labelled examples set
 apart) vote toxic, clean or abstain. A generative label model estimates how
 accurate each voter is and which voters repeat each other, and turns the votes
-into posterior labels. A linear classifier over the words of a text, trained on
+into posterior labels. A linear classifier over the words and stems of a text, trained on
 those posteriors, then scores every document.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ from admitflow.session import ship_package
 SAMPLE_ROWS = 8_000           # labelled documents the model learns from, at most
 MINED_VOTERS = 40
 CLASSIFIER_WORDS = 2_000
+STEM_BYTES = 6
+STEM_SHARE = 0.01
 
 # Common insults, by what they aim at; each list is one voter.
 LEXICONS = {
@@ -41,8 +44,16 @@ _PLAIN = bytes(ord(chr(b).lower()) if 65 <= b <= 90 else 32 if b < 128 and not c
                for b in range(256))
 
 
-def word_set(text: str) -> set[bytes]:
-    return set(text.encode("utf-8", "replace").translate(_PLAIN).split())
+def features(text: str) -> set[bytes]:
+    """The words of a text, and the stems it dwells on.
+
+    Insults are inflected and compounded, so a stem (the first bytes of longer
+    words, marked by ``*``) counts when it recurs and makes up a notable share.
+    """
+    words = text.encode("utf-8", "replace").translate(_PLAIN).split()
+    stems = Counter([w[:STEM_BYTES] for w in words if len(w) > STEM_BYTES])
+    least = max(2, STEM_SHARE * len(words))
+    return {*words, *[stem + b"*" for stem, n in stems.items() if n >= least]}
 
 
 def pattern_votes(text: str) -> list[int]:
@@ -109,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     def describe(frames):
         for frame in frames:
             yield pd.DataFrame({
-                "toxic": frame["toxic"], "words": [b" ".join(sorted(word_set(t))) for t in frame["text"]],
+                "toxic": frame["toxic"], "words": [b" ".join(sorted(features(t))) for t in frame["text"]],
                 "patterns": [pattern_votes(t) for t in frame["text"]]})
 
     rows = (docs.select(F.col(id_col).alias("_doc"), text_or_empty(text_col).alias("text"))
@@ -154,7 +165,7 @@ def score_toxicity(docs: DataFrame, model: tuple[dict[bytes, float], float], tex
     @F.pandas_udf("double")
     def toxicity(texts: pd.Series) -> pd.Series:
         known = shared.value
-        sums = [bias + math.fsum(known[w] for w in word_set(t) & known.keys()) for t in texts]
+        sums = [bias + math.fsum(known[w] for w in features(t) & known.keys()) for t in texts]
         return pd.Series([1 / (1 + math.exp(-max(-30.0, min(30.0, s)))) for s in sums], dtype="float64")
 
     return docs.withColumn("toxicity", toxicity(text_or_empty(text_col)))
