@@ -37,6 +37,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps read the files, so losing an executor never recomputes (or
     changes) what was already decided, and each step reads only its columns.
     """
-    path = shared_dir(df.sparkSession, name)
+    return stored_at(df, shared_dir(df.sparkSession, name))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

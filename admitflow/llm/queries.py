@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitflow.llm import exact_dedup, mixing, packing, quality, simhash, toxicity, url_filter, vector_search
+from admitflow.llm import (exact_dedup, language_model, mixing, packing, quality, simhash, toxicity, url_filter,
+                           vector_search)
 from admitflow.llm.common import id_remainder, table
 
 
@@ -59,3 +60,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest others of every hundredth vector."""
     return vector_search.nearest_neighbours(table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Every text's log10 probability; a seventh of the ids is held out from training."""
+    return language_model.score_texts(table(spark, root, "documents"), id_remainder(7) == 2)
