@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitflow.llm.common import text_or_empty
+from admitflow.llm.common import stored, text_or_empty
 from admitflow.session import ship_package
 
 SAMPLE_ROWS = 8_000           # labelled documents the model learns from, at most
@@ -92,10 +92,10 @@ def _fit_label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 30) ->
 
 def _fit_classifier(present: np.ndarray, target: np.ndarray, steps: int = 200) -> tuple[np.ndarray, float]:
     """Logistic regression on word presence; gradient steps scaled per weight."""
-    weights, bias = np.zeros(present.shape[1]), math.log((target.mean() + 1e-3) / (1 - target.mean() + 1e-3))
-    seen, seen_bias = np.full(present.shape[1], 1e-8), 1e-8
+    weights, bias = np.zeros(present.shape[1], np.float32), math.log((target.mean() + 1e-3) / (1 - target.mean() + 1e-3))
+    seen, seen_bias = np.full(present.shape[1], 1e-8, np.float32), 1e-8
     for _ in range(steps):
-        error = 1 / (1 + np.exp(-np.clip(present @ weights + bias, -30, 30))) - target
+        error = (1 / (1 + np.exp(-np.clip(present @ weights + bias, -30, 30))) - target).astype(np.float32)
         step = present.T @ error / len(target) + 1e-4 * weights
         seen += step ** 2
         seen_bias += error.mean() ** 2
@@ -119,38 +119,41 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def describe(frames):
         for frame in frames:
-            yield pd.DataFrame({
-                "toxic": frame["toxic"], "words": [b" ".join(sorted(features(t))) for t in frame["text"]],
-                "patterns": [pattern_votes(t) for t in frame["text"]]})
+            yield pd.DataFrame({"toxic": frame["toxic"], "words": [sorted(features(t)) for t in frame["text"]],
+                                "patterns": [pattern_votes(t) for t in frame["text"]]})
 
-    rows = (docs.select(F.col(id_col).alias("_doc"), text_or_empty(text_col).alias("text"))
-            .join(F.broadcast(usable), F.col("_doc") == F.col("_id")).select("text", "toxic")
-            .mapInPandas(describe, "toxic int, words binary, patterns array<int>").toPandas())
+    rows = stored(docs.select(F.col(id_col).alias("_doc"), text_or_empty(text_col).alias("text"))
+                  .join(F.broadcast(usable), F.col("_doc") == F.col("_id")).select("text", "toxic")
+                  .mapInPandas(describe, "toxic int, words array<binary>, patterns array<int>"), "toxicity-sample")
     lists = {name: set(words.encode().split()) for name, words in LEXICONS.items()}
-    if rows.empty or rows["toxic"].nunique() < 2:
+    sides = dict(rows.groupBy("toxic").count().collect())
+    if len(sides) < 2:
         return {w: 4.0 for words in lists.values() for w in words}, -3.0
 
-    toxic = rows["toxic"].to_numpy()
-    texts = [w.split() for w in rows["words"]]
-    counts: dict[bytes, np.ndarray] = {}
-    for words, label in zip(texts, toxic):
-        for w in words:
-            counts.setdefault(w, np.zeros(2))[label] += 1
-    common = {w: c for w, c in counts.items() if c.sum() >= 5}
-    known = set().union(*lists.values())
-    sides = np.bincount(toxic, minlength=2)
-    odds = {w: (c[1] + 0.5) / (sides[1] + 1) / ((c[0] + 0.5) / (sides[0] + 1)) for w, c in common.items()}
-    telling = sorted(common, key=lambda w: (-abs(math.log(odds[w])) * math.sqrt(common[w].sum()), w))
-    chosen = {w: i for i, w in enumerate([*telling[:CLASSIFIER_WORDS], *sorted(known - set(telling[:CLASSIFIER_WORDS]))])}
-    mined = [w for w in telling if odds[w] > 8][:MINED_VOTERS]
-
-    present = np.zeros((len(texts), len(chosen)), dtype=np.float32)
-    for i, words in enumerate(texts):
-        present[i, [chosen[w] for w in words if w in chosen]] = 1
-    by_list = np.stack([present[:, [chosen[w] for w in sorted(words)]].any(axis=1) for words in lists.values()], axis=1)
+    # The words that labels set apart most, by log odds and how often they occur.
+    odds = F.log((F.col("t") + 0.5) / (sides[1] + 1)) - F.log((F.col("c") + 0.5) / (sides[0] + 1))
+    telling = (rows.select(F.explode("words").alias("word"), "toxic").groupBy("word")
+               .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
+               .where("t + c >= 5").select("word", odds.alias("odds"), (F.abs(odds) * F.sqrt(F.expr("t + c"))).alias("told"))
+               .orderBy(F.desc("told"), "word").limit(CLASSIFIER_WORDS).collect())
+    mined = [bytes(r["word"]) for r in telling if r["odds"] > math.log(8)][:MINED_VOTERS]
+    words = sorted({bytes(r["word"]) for r in telling}.union(*lists.values()))
+    chosen = {w: i for i, w in enumerate(words)}
+
+    def pick(frames):
+        for frame in frames:
+            yield pd.DataFrame({"toxic": frame["toxic"], "patterns": frame["patterns"],
+                                "words": [[chosen[w] for w in map(bytes, ws) if w in chosen] for ws in frame["words"]]})
+
+    sample = rows.mapInPandas(pick, "toxic int, patterns array<int>, words array<int>").toPandas()
+    toxic = sample["toxic"].to_numpy()
+    present = np.zeros((len(sample), len(chosen)), dtype=np.float32)
+    for i, found in enumerate(sample["words"]):
+        present[i, found] = 1
+    by_list = np.stack([present[:, [chosen[w] for w in sorted(ws)]].any(axis=1) for ws in lists.values()], axis=1)
     by_word = present[:, [chosen[w] for w in mined]].astype(bool)
     anything = by_list.any(axis=1) | by_word.any(axis=1)
-    votes = np.concatenate([by_list, by_word, np.array(rows["patterns"].to_list()),
+    votes = np.concatenate([by_list, by_word, np.array(sample["patterns"].to_list()),
                             np.where(anything, 0, -1)[:, None]], axis=1).astype(np.int8)
     weights, bias = _fit_classifier(present, _fit_label_model(votes, toxic).astype(np.float32))
     return {w: float(weights[i]) for w, i in chosen.items()}, float(bias)
