@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitflow.llm.common import SPACE_RUN, stored, text_or_empty
+from admitflow.llm.common import stored, text_or_empty
 from admitflow.llm.key_filter import key_filter
 from admitflow.session import ship_package
 
@@ -112,7 +112,8 @@ class Copies:
 
 
 def normalised(text_col: str) -> F.Column:
-    return F.regexp_replace(text_or_empty(text_col), SPACE_RUN, " ")
+    """White space runs as one space; runs that already are one space are skipped over."""
+    return F.regexp_replace(text_or_empty(text_col), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
 
 
 def fingerprint(digest: str) -> F.Column:
