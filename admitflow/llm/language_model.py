@@ -215,11 +215,12 @@ def _open(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([seating.row(int(frame["owner"].iloc[0]))])
 
 
-def _sum_arrays(seatings: DataFrame, column: str) -> np.ndarray:
-    """Element-wise sum over owners; as many numbers as there are restaurants."""
-    sums = (seatings.select(F.posexplode(column).alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v"))
-            .orderBy("i").collect())
-    return np.array([r["v"] for r in sums], dtype=np.int64)
+def _totals_of(seatings: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Customers and tables of every restaurant, summed over owners into one row."""
+    places = range(LEAVES + PARENTS + 1)
+    sums = seatings.agg(*[F.coalesce(F.sum(F.get(c, F.lit(i))), F.lit(0)) for c in ("customers", "tables")
+                          for i in places]).first()
+    return np.array(sums[:len(places)], dtype=np.int64), np.array(sums[len(places):], dtype=np.int64)
 
 
 def score_texts(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", text_col: str = "text",
@@ -260,9 +261,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", tex
     path = shared_dir(spark, "lm-seating")
     seatings = stored_at(sent.groupBy("owner").applyInPandas(_open, SEATING), path)
     # At first every known word has one table in the root, so its tables count the vocabulary.
-    customers, tables = _sum_arrays(seatings, "customers"), _sum_arrays(seatings, "tables")
-    if not len(tables):
-        customers = tables = np.zeros(LEAVES + PARENTS + 1, np.int64)
+    customers, tables = _totals_of(seatings)
     known_types, train_tokens = int(tables[-1]), int(customers[:LEAVES].sum())
 
     for step in range(BURN_IN + SAMPLES):
@@ -277,7 +276,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", tex
         replaced, path = path, shared_dir(spark, "lm-seating")
         seatings = stored_at(seatings.mapInPandas(sweep, SEATING), path)
         if step < BURN_IN + SAMPLES - 1:
-            customers, tables = _sum_arrays(seatings, "customers"), _sum_arrays(seatings, "tables")
+            customers, tables = _totals_of(seatings)
         files, folder = hadoop_path(spark, replaced)      # written above, read for the last time
         files.delete(folder, True)
 

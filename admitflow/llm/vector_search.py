@@ -113,7 +113,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 10, curv
         "query", "vector", F.explode(F.sequence(F.col("range") - reach, F.col("range") + reach)).alias("range"))
 
     def rank(candidates: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
-        # A query near the end of one curve visits the start of the next one too.
+        # The range where one curve ends and the next begins may hold both copies of a vector.
+        candidates = candidates[~candidates["ids"].str[0].duplicated()]
         visitors = visitors.drop_duplicates("query")
         found = []
         by_length = {n: np.flatnonzero(candidates["vector"].map(len) == n) for n in set(visitors["vector"].map(len))}
