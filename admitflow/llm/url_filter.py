@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitflow.llm.common import ascii_lower
+from admitflow.llm.common import ascii_lower, stored
 
 WILDCARD = "*"
 # Segments that vary by nature: numbers, dates, hex keys of eight or more, with or without a file ending.
@@ -95,11 +95,9 @@ def path_templates(judged: DataFrame) -> DataFrame:
         "merged", F.when(F.when(F.col("labelled") > 0, similar).otherwise(False), F.col("parent"))
         .otherwise(F.col("template")))
     totals = merged.groupBy("host", "merged").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"))
-    overall = branches.agg(F.try_divide(F.sum("blocked"), F.sum("labelled")).alias("prior")).select(
-        F.coalesce("prior", F.lit(0.0)).alias("prior"), F.lit(1).alias("one"))
-    purity = (F.col("b") + PRIOR_URLS * F.col("prior")) / (F.col("l") + PRIOR_URLS)
-    rated = (totals.withColumn("one", F.lit(1)).join(F.broadcast(overall), "one")
-             .select("host", "merged", purity.alias("purity")))
+    prior = judged.agg(F.coalesce(F.try_divide(F.sum("blocked"), F.sum("labelled")), F.lit(0.0))).first()[0]
+    purity = (F.col("b") + PRIOR_URLS * prior) / (F.col("l") + PRIOR_URLS)
+    rated = totals.select("host", "merged", purity.alias("purity"))
     return (general.select("host", "shape", "template")
             .join(merged.select("host", "template", "merged"), ["host", "template"])
             .join(rated, ["host", "merged"])
@@ -119,10 +117,10 @@ def judge_urls(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col:
              .withColumn("host", host).withColumn("path", path)
              .withColumn("found", fitting_rule(rules))
              .withColumn("shape", F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), WILDCARD).otherwise(s))))
-    judged = parts.groupBy("host", "shape").agg(
+    judged = stored(parts.groupBy("host", "shape").agg(
         F.count(F.lit(1)).alias("urls"), F.count("found").alias("labelled"),
-        F.count_if(F.col("found.verdict") == "block").alias("blocked"))
+        F.count_if(F.col("found.verdict") == "block").alias("blocked")), "url-shapes")
     by_template = F.when(F.col("purity") >= REJECT_FROM, "block").otherwise("allow")
-    return (parts.join(path_templates(judged), ["host", "shape"])
+    return (parts.join(stored(path_templates(judged), "url-templates"), ["host", "shape"])
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
                     F.coalesce("found.verdict", by_template).alias("verdict"), "template", "purity"))
