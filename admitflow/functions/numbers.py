@@ -24,26 +24,23 @@ def coerce_rank(c) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
 
 
-def is_integer_text(c) -> Column:
-    return col_of(c).rlike(INTEGER_PATTERN)
-
-
 def count_text_ok(c) -> Column:
-    """A count cell is fine when null, blank, or an integer (full-width digits allowed)."""
+    """A count cell is fine when null, blank, or an integer of 64 bits (full-width digits allowed)."""
     t = ascii_digits(c)
-    return t.isNull() | (t == "") | t.rlike(INTEGER_PATTERN)
+    return t.isNull() | (t == "") | (t.rlike(INTEGER_PATTERN) & t.try_cast("bigint").isNotNull())
 
 
 def count_value(c) -> Column:
     """A count cell as bigint: null or blank is 0. Call only on cells passing ``count_text_ok``."""
     t = ascii_digits(c)
-    return F.when(t.isNull() | (t == ""), F.lit(0).cast("bigint")).otherwise(t.cast("bigint"))
+    return F.when(t.isNull() | (t == ""), F.lit(0).cast("bigint")).otherwise(t.try_cast("bigint"))
 
 
 def score_label_ok(c) -> Column:
-    return F.coalesce(ascii_digits(c).rlike(SCORE_LABEL_PATTERN), F.lit(False))
+    fits = score_label_value(c).isNotNull()
+    return F.coalesce(ascii_digits(c).rlike(SCORE_LABEL_PATTERN), F.lit(False)) & fits
 
 
 def score_label_value(c) -> Column:
     """'690及以上' gives 690; a plain integer label gives itself."""
-    return F.substring_index(ascii_digits(c), OPEN_TOP_SUFFIX, 1).cast("bigint")
+    return F.substring_index(ascii_digits(c), OPEN_TOP_SUFFIX, 1).try_cast("bigint")

@@ -119,12 +119,6 @@ def validate_requests(applicants: DataFrame) -> DataFrame:
     return applicants.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def numbered_shortlists(matches: DataFrame) -> DataFrame:
-    """Add ``list_position`` (from 1) within each request in shortlist order."""
-    w = Window.partitionBy("request_id").orderBy(*shortlist_order())
-    return matches.withColumn("list_position", F.row_number().over(w))
-
-
 def major_means(matches: DataFrame, by=()) -> DataFrame:
     """Mean rank and row count per major (null majors left out), numbered by mean.
 

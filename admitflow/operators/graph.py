@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from admitflow.functions.text import strip_brackets, trim_ws
 from admitflow.session import checkpoint_root
 
-MAX_ROUNDS = 10_000
-
 
 def bare_school_name(c="school_name") -> F.Column:
     """Bracket-free, trimmed name; empty results count as no name."""
@@ -46,7 +44,7 @@ def min_label_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     edges = edges.checkpoint()
     labels = labels.checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         name_labels = (edges.join(labels, "code").groupBy("name")
                        .agg(F.min("label").alias("name_label")))
         offered = (edges.join(name_labels, "name").groupBy("code")
@@ -62,7 +60,6 @@ def min_label_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
         labels = updated.drop("_changed")
         if changed == 0:
             return labels
-    raise RuntimeError("label propagation did not converge")
 
 
 def school_identity_components(plans: DataFrame, listings: DataFrame) -> DataFrame:

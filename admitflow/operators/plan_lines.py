@@ -8,7 +8,7 @@ code holds a tenth of all plan lines, which skew splitting absorbs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitflow.functions.labels import fee_label
@@ -191,3 +191,38 @@ def tier_rank_summary(enriched: DataFrame) -> DataFrame:
             .groupBy("region", "exam_year", "track", "tier")
             .agg(F.count(F.lit(1)).alias("plan_rows"), F.min("prior_rank").alias("best_rank"),
                  F.avg("prior_rank").alias("avg_rank"), F.max("prior_rank").alias("worst_rank")))
+
+
+def tier_cutoff_bands(enriched: DataFrame) -> DataFrame:
+    """Per region, year, track and tier: the ranks that 10% and 90% of its rows do not exceed.
+
+    Both are ranks that occur in the group. Schools without a tier form the null tier.
+    """
+    def at(share: float) -> F.Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY prior_rank)").cast("bigint")
+
+    return (enriched.where(F.col("prior_rank").isNotNull())
+            .groupBy("region", "exam_year", "track", "tier").agg(at(0.1).alias("p10"), at(0.9).alias("p90")))
+
+
+def plan_line_duplicates(plans: DataFrame) -> DataFrame:
+    """Lines equal to the line before in their file in all but id and row number."""
+    content = F.struct(*[c for c in plans.columns if c not in ("plan_row_id", "row_no")])
+    lines = Window.partitionBy("source_file").orderBy("row_no", "plan_row_id")
+    return (plans.select("plan_row_id", "source_file", "row_no", content.alias("_line"))
+            .withColumn("_before", F.lag("_line").over(lines))
+            .withColumn("repeated_row_id", F.lag("plan_row_id").over(lines))
+            .where(F.col("_line") == F.col("_before"))
+            .select("plan_row_id", "source_file", "row_no", "repeated_row_id"))
+
+
+def school_seat_shares(plans: DataFrame) -> DataFrame:
+    """Seats per region, year, track and school code, and their share of all schools' seats there.
+
+    Schools are summed first, so the totals are over one row per school. Rows
+    without a code form one group; the share is null where there are no seats.
+    """
+    schools = (split_tracks(eligible_plans(plans)).groupBy("region", "exam_year", "track", "school_code")
+               .agg(F.coalesce(F.sum("seats"), F.lit(0)).alias("seats")))
+    total = F.sum("seats").over(Window.partitionBy("region", "exam_year", "track"))
+    return schools.withColumn("share", F.try_divide(F.col("seats"), total))

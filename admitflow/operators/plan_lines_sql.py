@@ -141,6 +141,31 @@ FROM ({ENRICHED_PLANS}) e WHERE prior_rank IS NOT NULL
 GROUP BY region, exam_year, track, tier
 """
 
+TIER_CUTOFF_BANDS = f"""
+SELECT region, exam_year, track, tier, quantile_disc(prior_rank, 0.1) AS p10,
+       quantile_disc(prior_rank, 0.9) AS p90
+FROM ({ENRICHED_PLANS}) e WHERE prior_rank IS NOT NULL
+GROUP BY region, exam_year, track, tier
+"""
+
+PLAN_LINE_DUPLICATES = """
+SELECT plan_row_id, source_file, row_no, before_id AS repeated_row_id FROM (
+  SELECT plan_row_id, source_file, row_no, line, lag(line) OVER w AS before, lag(plan_row_id) OVER w AS before_id
+  FROM (SELECT plan_row_id, source_file, row_no,
+               to_json([region, CAST(exam_year AS VARCHAR), school_code, school_name, major_code, major_name,
+                        plan_kind, batch, track_label, tuition, years, note, elective, CAST(seats AS VARCHAR)]) AS line
+        FROM plan_rows)
+  WINDOW w AS (PARTITION BY source_file ORDER BY row_no NULLS FIRST, plan_row_id)
+) WHERE line = before
+"""
+
+SCHOOL_SEAT_SHARES = f"""
+SELECT region, exam_year, track, school_code, CAST(seats AS BIGINT) AS seats,
+       seats / nullif(sum(seats) OVER (PARTITION BY region, exam_year, track), 0) AS share
+FROM (SELECT region, exam_year, track, school_code, coalesce(sum(seats), 0) AS seats
+      FROM ({ELIGIBLE_SPLIT_ROWS}) s GROUP BY ALL)
+"""
+
 QUERIES = {
     "eligible_plans": ELIGIBLE_PLANS,
     "split_tracks": SPLIT_TRACKS,
@@ -161,4 +186,7 @@ QUERIES = {
     "dataset_load": DATASET_LOAD,
     "workbook_scan": WORKBOOK_SCAN,
     "tier_rank_summary": TIER_RANK_SUMMARY,
+    "tier_cutoff_bands": TIER_CUTOFF_BANDS,
+    "plan_line_duplicates": PLAN_LINE_DUPLICATES,
+    "school_seat_shares": SCHOOL_SEAT_SHARES,
 }

@@ -21,7 +21,7 @@ from admitflow.operators import directory as d
 from admitflow.operators import graph
 from admitflow.operators import plan_lines as p
 from admitflow.operators.score_pages import score_table_scrape as scrape_pages
-from admitflow.schemas import read_table, require_columns
+from admitflow.schemas import read_table, require_stored_columns
 from admitflow.session import shared_dir
 from admitflow.sinks.files import export_workbooks
 from admitflow.sinks.tables import (embedded_database_url, read_sql_table, replace_sql_table,
@@ -67,8 +67,7 @@ def tier_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_directory(spark: SparkSession, listings: DataFrame, out_dir: str) -> DataFrame:
-    """Check the listing columns, replace the directory table, export it as a workbook."""
-    require_columns(listings)
+    """Replace the directory table and export it as a workbook."""
     path = replace_table(d.school_directory(listings), posixpath.join(out_dir, "school_info"))
     published = spark.read.parquet(path)
     export_workbooks(published, posixpath.join(out_dir, "workbooks"), "school_info",
@@ -78,6 +77,7 @@ def publish_directory(spark: SparkSession, listings: DataFrame, out_dir: str) ->
 
 def school_directory_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The directory as published: one row per school name."""
+    require_stored_columns(spark, root, "school_listings")
     out = _out(spark, out_dir, "school_directory")
     return publish_directory(spark, read_table(spark, root, "school_listings"), out)
 
@@ -227,8 +227,9 @@ def plan_refresh_all(spark: SparkSession, root: str, out_dir: str | None = None)
     are each replaced. The plan step reads the directory published in this
     same run. A failing page is listed and skipped; the rest goes on.
     """
+    require_stored_columns(spark, root, "school_listings")
     out = _out(spark, out_dir, "catalog")
-    listings = require_columns(read_table(spark, root, "school_listings"))
+    listings = read_table(spark, root, "school_listings")
     scraped, failures = scrape_pages(read_table(spark, root, "score_pages"))
     scraped_path = replace_table(scraped, posixpath.join(out, "scraped_scores"))
     replace_table(failures, posixpath.join(out, "scrape_failures"))
@@ -242,3 +243,18 @@ def plan_refresh_all(spark: SparkSession, root: str, out_dir: str | None = None)
 def tier_rank_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rank range of enriched plan rows per region, year, track and school tier."""
     return p.tier_rank_summary(_enriched(spark, root, _prepared(spark, root)))
+
+
+def tier_cutoff_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Where most of a school tier's last-year cutoff ranks lie: the 10th and 90th percentile."""
+    return p.tier_cutoff_bands(_enriched(spark, root, _prepared(spark, root)))
+
+
+def plan_line_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Plan lines that repeat the line before them in their file."""
+    return p.plan_line_duplicates(read_table(spark, root, "plan_rows"))
+
+
+def school_seat_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Each school's share of the open undergraduate places per region, year and track."""
+    return p.school_seat_shares(read_table(spark, root, "plan_rows"))

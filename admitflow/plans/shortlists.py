@@ -22,7 +22,7 @@ from admitflow.sinks.tables import replace_table
 # Columns of a shortlist as exported to workbooks and reports.
 EXPORT_COLUMNS = ("pool_row_id", "region", "exam_year", "track", "school_code", "school_name",
                   "major_code", "major_name", "prior_rank", "seats", "tuition")
-DEFAULT_STUDENT = "王程"
+DEFAULT_STUDENT = ""
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -160,8 +160,10 @@ def export_name(spark: SparkSession, root: str) -> DataFrame:
 
 def _shortlist_rows(applicants: DataFrame, pool: DataFrame) -> DataFrame:
     """Band matches with every export column and the request's file name."""
-    req = applicants.withColumn("_file", export_file_name(
-        "exam_year", request_track("track"), "student_name", "student_id"))
+    name = export_file_name("exam_year", request_track("track"), "student_name", "student_id")
+    # A student's requests of one year and track share a name, so each has its own folder.
+    req = applicants.withColumn("_file", F.concat(F.lit("request_id="), F.col("request_id").cast("string"),
+                                                  F.lit("/"), name))
     pool_cols = [x for x in EXPORT_COLUMNS if x not in ("region", "exam_year", "prior_rank")]
     matches = c.band_matches(req, pool.withColumn("pool_track", F.col("track")),
                              request_cols=("request_id", "_file"),
@@ -177,7 +179,8 @@ def workbook_export(spark: SparkSession, root: str, out_dir: str | None = None)
                             EXPORT_COLUMNS, c.shortlist_order())
     path = replace_table(files, posixpath.join(out, "files"))
     return spark.read.parquet(path).select(
-        F.col("group_key").cast("bigint").alias("request_id"), "file_name", "data_rows")
+        F.col("group_key").cast("bigint").alias("request_id"),
+        F.substring_index("file_name", "/", -1).alias("file_name"), "data_rows")
 
 
 def html_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -206,22 +209,6 @@ def cohort_shortlist_export(spark: SparkSession, root: str, out_dir: str | None
     return spark.read.parquet(path).select("request_id", "pool_row_id", "list_position")
 
 
-def pool_report_dump(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The whole physics pool of each region and year as one HTML report (unfiltered).
-
-    Each report is also written as a file, in the same pass that builds it.
-    """
-    pool = _pool(spark, root)
-    rows = pl.physics_pool(pool).withColumn(
-        "_name", F.concat(F.lit("pool-"), F.col("region"), F.lit("-"),
-                          F.col("exam_year").cast("string"), F.lit(".html")))
-    out = _out(spark, out_dir, "pool_report")
-    docs = html_documents(rows, ["region", "exam_year", "_name"], pool.columns, [F.col("pool_row_id")],
-                          out_dir=posixpath.join(out, "reports"), file_col="_name")
-    path = replace_table(docs.select("region", "exam_year", "html"), posixpath.join(out, "reports_table"))
-    return spark.read.parquet(path)
-
-
 def enriched_plan_shortlist(spark: SparkSession, root: str) -> DataFrame:
     """Every request matched with enriched plan rows whose last-year rank is in its band."""
     enriched = (_enriched(spark, root, _prepared(spark, root))

@@ -72,6 +72,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def require_stored_columns(spark: SparkSession, root: str, name: str, columns=REQUIRED_LISTING_COLUMNS) -> None:
+    """``require_columns`` for what the files of a table really hold.
+
+    ``read_table`` fills missing columns with nulls, so it cannot tell.
+    """
+    require_columns(spark.read.option("mergeSchema", "true").parquet(table_path(root, name)), columns)
+
+
 def require_columns(df: DataFrame, columns=REQUIRED_LISTING_COLUMNS) -> DataFrame:
     """Raise naming every required column that ``df`` lacks; starts no job."""
     missing = [c for c in columns if c not in df.columns]

@@ -17,13 +17,6 @@ def replace_table(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet
     return path
 
 
-def load_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
 def replace_sql_table(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
     """Drop and recreate ``table`` over JDBC, then insert every row of ``df``.
 

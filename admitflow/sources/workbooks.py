@@ -56,7 +56,9 @@ def _number_text(v: str) -> str:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_M}t"))
+    """The text of a cell or shared string, without phonetic hints."""
+    hints = {t for hint in node.iter(f"{_M}rPh") for t in hint.iter(f"{_M}t")}
+    return "".join(t.text or "" for t in node.iter(f"{_M}t") if t not in hints)
 
 
 def _first_sheet_part(zf: zipfile.ZipFile) -> str:
@@ -151,7 +153,7 @@ def scan_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
                     paths.append(name)
                     row_nos.append(row_no)
                     headers.append(header)
-                    cells.append((values + [None] * len(header))[:len(header)])
+                    cells.append(values + [None] * (len(header) - len(values)))
                     if len(paths) >= ROWS_PER_BATCH:
                         yield flush(paths, row_nos, headers, cells)
                         paths, row_nos, headers, cells = [], [], [], []

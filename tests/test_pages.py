@@ -125,3 +125,17 @@ def test_score_distribution_publishes_the_cleaned_table(spark, small, tmp_path):
     above = cleaned.where("score >= 300").agg({"physics_count": "sum", "history_count": "sum"}).collect()[0]
     assert total == {"physics": above["sum(physics_count)"], "history": above["sum(history_count)"]}
     assert any(p.suffix == ".xlsx" for p in (tmp_path / "dist" / "workbooks").iterdir())
+
+
+def test_oversized_count_fails_only_its_page(spark):
+    """A made-up page with a 20-digit count goes to quarantine; the other page loads."""
+    from admitflow.operators.score_pages import page_quarantine, score_table_extract
+
+    def page(count):
+        rows = ["<tr><td>t</td></tr>", "<tr><td>h</td></tr>", f"<tr><td>600</td><td>{count}</td><td>3</td><td></td><td>4</td></tr>"]
+        return bytearray(f"<table>{''.join(rows)}</table>".encode())
+
+    pages = spark.createDataFrame([(1, "u1", "r", 2024, None, page(9 * 10**19)), (2, "u2", "r", 2024, None, page(2))],
+                                  "page_id long, url string, region string, exam_year int, fetched_at timestamp, body binary")
+    assert [(r.page_id, r.reason) for r in page_quarantine(pages).collect()] == [(1, "count")]
+    assert [tuple(r)[4:] for r in score_table_extract(pages).collect()] == [(600, 2, 3, 0, 4)]

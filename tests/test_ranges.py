@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -120,3 +121,13 @@ def test_covering_counts_equal_pair_counts(spark, points, intervals, width):
                                     and lo <= v <= hi))
                    for pid, pk, v in points)
     assert got == want
+
+
+@pytest.mark.parametrize("width", [None, 64])
+def test_outlying_bands_and_points_match_brute_force(spark, width):
+    points = [(1, 10), (1, 49_000), (1, 5 * 10**15), (2, 7)]
+    bands = [(1, 0, 10**14), (1, 5, 20), (1, 8, 12), (1, 48_000, 50_000), (1, 10**15, 10**16), (2, 8, 10**18)]
+    got = band_join(spark.createDataFrame(points, "k int, v long"),
+                    spark.createDataFrame(bands, "k int, lo long, hi long"), ["k"], "v", "lo", "hi", width)
+    want = [(k, v, lo, hi) for k, v in points for b, lo, hi in bands if k == b and lo <= v <= hi]
+    assert sorted(map(tuple, got.select("k", "v", "lo", "hi").collect())) == sorted(want)

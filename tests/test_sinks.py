@@ -1,8 +1,12 @@
 """Publishing: tables replaced, SQL tables recreated, reports rendered exactly."""
 
+import pytest
+
 from admitflow.operators.reports import HTML_HEAD, HTML_TAIL, html_documents
 from admitflow.plans import catalog, shortlists
+from admitflow.sinks.files import export_workbooks
 from admitflow.sinks.tables import embedded_database_url, read_sql_table, replace_sql_table
+from admitflow.sources.workbooks import scan_workbooks
 
 
 def test_sql_table_is_dropped_and_recreated(spark, small):
@@ -38,9 +42,40 @@ def test_html_document_is_exact(spark):
 def test_workbook_export_writes_one_file_per_request(spark, small, tmp_path):
     out = str(tmp_path / "export")
     files = shortlists.workbook_export(spark, small, out_dir=out).collect()
-    written = {p.name for p in (tmp_path / "export" / "workbooks").iterdir()}
-    assert {r.file_name for r in files} == written
-    assert all(r.data_rows > 0 for r in files)
+    assert len(files) == len({r.request_id for r in files}) == matched_requests(spark, small)
+    for r in files:
+        assert (tmp_path / "export" / "workbooks" / f"request_id={r.request_id}" / r.file_name).is_file()
+    assert scan_workbooks(spark, f"{out}/workbooks").count() == sum(r.data_rows for r in files)
+
+
+def matched_requests(spark, root):
+    return shortlists.cohort_band_join(spark, root).select("request_id").distinct().count()
+
+
+def test_html_report_writes_one_file_per_request(spark, small, tmp_path):
+    reports = shortlists.html_report(spark, small, out_dir=str(tmp_path)).collect()
+    written = {p.parent.name: p.read_text() for p in (tmp_path / "reports").rglob("*.html")}
+    assert written == {f"request_id={r.request_id}": r.html for r in reports}
+    assert len(reports) == matched_requests(spark, small)
+
+
+def test_long_group_goes_on_in_numbered_files(spark, tmp_path):
+    """With eight rows a sheet no row is lost, and carriage returns read back as written."""
+    rows = spark.range(20).selectExpr("id", "'a' AS g", "concat('x\\r\\ny', id) AS t")
+    written = export_workbooks(rows, str(tmp_path), "part", by=("g",), sheet_rows=8).collect()
+    assert sorted((r.file_name, r.data_rows) for r in written) == [
+        ("part_a-2.xlsx", 7), ("part_a-3.xlsx", 6), ("part_a.xlsx", 7)]
+    assert sorted(r.cells[2] for r in scan_workbooks(spark, str(tmp_path)).collect()) == sorted(
+        f"x\r\ny{i}" for i in range(20))
+
+
+def test_missing_listing_column_is_named(spark, small, tmp_path):
+    listings = spark.read.parquet(f"{small}/school_listings.parquet")
+    listings.drop("is_985").write.parquet(str(tmp_path / "school_listings.parquet"))
+    with pytest.raises(ValueError, match="is_985"):
+        catalog.school_directory_build(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="is_985"):
+        catalog.plan_refresh_all(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
 
 
 def test_null_safe_enrichment_matches_missing_keys(spark):
@@ -80,37 +115,30 @@ def test_catalog_refresh_twice_leaves_the_same_tables(spark, small, tmp_path):
 def test_cohort_export_writes_a_workbook_and_a_report_per_request(spark, small, tmp_path):
     from collections import Counter
 
-    from admitflow.sources.workbooks import scan_workbooks
-
     out = str(tmp_path / "cohort")
     rows = shortlists.cohort_shortlist_export(spark, small, out_dir=out).collect()
     per_request = Counter(r.request_id for r in rows)
-    books = {p.name for p in (tmp_path / "cohort" / "workbooks").iterdir()}
-    reports = {p.name for p in (tmp_path / "cohort" / "reports").iterdir()}
-    assert {b[:-5] for b in books} == {r[:-5] for r in reports}
-    assert len(books) <= len(per_request)
+    books, reports = ({p.parent.name for p in (tmp_path / "cohort" / kind).rglob("*.*") if p.is_file()}
+                      for kind in ("workbooks", "reports"))
+    assert books == reports == {f"request_id={r}" for r in per_request}
     # Positions run 1..n within each request.
     positions = {}
     for r in rows:
         positions.setdefault(r.request_id, []).append(r.list_position)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in positions.values())
     sheet_rows = scan_workbooks(spark, str(tmp_path / "cohort" / "workbooks")).count()
-    assert 0 < sheet_rows <= len(rows)
+    assert sheet_rows == len(rows)
 
 
 def test_student_shortlist_with_parameters(spark, small, tmp_path):
-    import pytest
-
-    from admitflow.sources.workbooks import scan_workbooks
-
     out = str(tmp_path / "one")
     rows = shortlists.student_shortlist(spark, small, region="澄岚省", exam_year=2023, track_label=" 物理 ",
-                                        rank_from=1, rank_to=10**7, student_name="王程", student_id=3,
+                                        rank_from=1, rank_to=10**7, student_name="林小雨", student_id=3,
                                         out_dir=out).collect()
     assert [r.list_position for r in rows] == list(range(1, len(rows) + 1))
     keys = [((r.major_name is None, r.major_name or ""), r.prior_rank, r.pool_row_id) for r in rows]
     assert keys == sorted(keys)
-    assert {p.name for p in (tmp_path / "one" / "workbooks").iterdir()} == {"志愿2023-physics-王程-3.xlsx"}
+    assert {p.name for p in (tmp_path / "one" / "workbooks").iterdir()} == {"志愿2023-physics-林小雨-3.xlsx"}
     assert scan_workbooks(spark, str(tmp_path / "one" / "workbooks")).count() == len(rows)
     with pytest.raises(ValueError):
         shortlists.student_shortlist(spark, small, region="澄岚省", exam_year=2023, track_label="综合")
