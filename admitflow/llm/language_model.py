@@ -31,7 +31,7 @@ LEAVES, PARENTS = 1 << LEAF_BITS, 1 << PARENT_BITS
 DISCOUNT = {"leaf": 0.8, "parent": 0.75, "root": 0.6}
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 2, 3
-CHUNK_TOKENS = 1_500_000
+CHUNK_TOKENS = 750_000
 WORD_BITS = 48                        # words are told apart by this much of their hash
 END = b" "                            # the end of a text; no word holds a space
 STEPS = 3000.0                        # log10 probabilities travel in steps of 1/3000
@@ -223,6 +223,17 @@ def _totals_of(seatings: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.array(sums[:len(places)], dtype=np.int64), np.array(sums[len(places):], dtype=np.int64)
 
 
+def _stored_singly(seatings: DataFrame, path: str) -> DataFrame:
+    """``stored_at`` with one owner's seating in a Python worker at a time, as each takes megabytes."""
+    conf, rows = seatings.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(rows)
+    conf.set(rows, "1")
+    try:
+        return stored_at(seatings, path)
+    finally:
+        conf.set(rows, usual)
+
+
 def score_texts(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", text_col: str = "text",
                 owners: int | None = None) -> DataFrame:
     """Log10 probabilities of whole texts under a model learned from the rows not ``held_out``.
@@ -235,7 +246,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", tex
     """
     spark = docs.sparkSession
     ship_package(spark)
-    owners = owners or max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    owners = owners or max(8, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     doc = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType), T.StructField("held_out", T.BooleanType())])
     schema = T.StructType([*T.StructType.fromDDL(CHUNK).fields, T.StructField("docs", T.ArrayType(doc))])
 
@@ -274,7 +285,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", tex
                     yield pd.DataFrame([seating.row(row.owner)])
 
         replaced, path = path, shared_dir(spark, "lm-seating")
-        seatings = stored_at(seatings.mapInPandas(sweep, SEATING), path)
+        seatings = _stored_singly(seatings.mapInPandas(sweep, SEATING), path)
         if step < BURN_IN + SAMPLES - 1:
             customers, tables = _totals_of(seatings)
         files, folder = hadoop_path(spark, replaced)      # written above, read for the last time
