@@ -23,7 +23,7 @@ from admitflow.operators import plan_lines as p
 from admitflow.operators.score_pages import score_table_scrape as scrape_pages
 from admitflow.schemas import read_table, require_stored_columns
 from admitflow.session import shared_dir
-from admitflow.sinks.files import export_workbooks
+from admitflow.sinks.files import publish_workbooks
 from admitflow.sinks.tables import (embedded_database_url, read_sql_table, replace_sql_table,
                                     replace_table)
 
@@ -70,8 +70,7 @@ def publish_directory(spark: SparkSession, listings: DataFrame, out_dir: str) ->
     """Replace the directory table and export it as a workbook."""
     path = replace_table(d.school_directory(listings), posixpath.join(out_dir, "school_info"))
     published = spark.read.parquet(path)
-    export_workbooks(published, posixpath.join(out_dir, "workbooks"), "school_info",
-                     by=("province",), order=[F.col("school_name")]).collect()
+    publish_workbooks(published, out_dir, "school_info", by=("province",), order=[F.col("school_name")])
     return published
 
 
@@ -91,7 +90,7 @@ def sql_table_replace(spark: SparkSession, root: str, url: str | None = None,
     a cluster passes the URL of a real database.
     """
     if url is None:
-        url = embedded_database_url("admissions")
+        url = embedded_database_url(spark, "admissions")
     directory = d.school_directory(read_table(spark, root, "school_listings"))
     replace_sql_table(directory, url, table, properties)
     return read_sql_table(spark, url, table, properties).select(
@@ -194,8 +193,7 @@ def publish_by_track(spark: SparkSession, rows: DataFrame, out_dir: str, name: s
     """
     path = replace_table(rows, posixpath.join(out_dir, name), partition_by=("track",))
     published = spark.read.parquet(path).select(*rows.columns)
-    export_workbooks(published, posixpath.join(out_dir, "workbooks"), name,
-                     by=("track", "region"), order=[F.col("plan_row_id")]).collect()
+    publish_workbooks(published, out_dir, name, by=("track", "region"), order=[F.col("plan_row_id")])
     return published
 
 
@@ -233,8 +231,8 @@ def plan_refresh_all(spark: SparkSession, root: str, out_dir: str | None = None)
     scraped, failures = scrape_pages(read_table(spark, root, "score_pages"))
     scraped_path = replace_table(scraped, posixpath.join(out, "scraped_scores"))
     replace_table(failures, posixpath.join(out, "scrape_failures"))
-    export_workbooks(spark.read.parquet(scraped_path), posixpath.join(out, "workbooks"),
-                     "scraped_scores", by=("page_id",), order=[F.col("row_no")]).collect()
+    publish_workbooks(spark.read.parquet(scraped_path), out, "scraped_scores", by=("region", "exam_year"),
+                      order=[F.col("page_id"), F.col("row_no")])
     directory = publish_directory(spark, listings, out)
     prepared = publish_by_track(spark, _prepared(spark, root, directory), out, "prepared_plans")
     return publish_by_track(spark, _enriched(spark, root, prepared), out, "enriched_plans")

@@ -11,8 +11,8 @@ from admitflow.operators import score_pages as sp
 from admitflow.operators import sheets as sh
 from admitflow.schemas import read_table
 from admitflow.session import shared_dir
-from admitflow.sinks.files import export_workbooks
-from admitflow.sinks.tables import embedded_database_url, replace_sql_table, replace_table
+from admitflow.sinks.files import publish_workbooks
+from admitflow.sinks.tables import embedded_database_url, replace_sql_table, replace_table, stored_once
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -100,9 +100,9 @@ def page_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_score_table(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
     """Replace the cleaned score table and the quarantine of failing pages."""
-    latest = sp.latest_pages(pages)
-    path = replace_table(sp.clean_score_tables(latest), posixpath.join(out_dir, "score_table"))
-    replace_table(sp.page_quarantine(latest), posixpath.join(out_dir, "page_quarantine"))
+    checked = stored_once(sp.checked_rows(sp.latest_pages(pages)), "parsed-pages")
+    path = replace_table(sp.clean_rows(checked), posixpath.join(out_dir, "score_table"))
+    replace_table(sp.failed_pages(checked), posixpath.join(out_dir, "page_quarantine"))
     return spark.read.parquet(path)
 
 
@@ -123,10 +123,10 @@ def score_distribution_report(spark: SparkSession, root: str, out_dir: str | Non
     """
     out = _out(spark, out_dir, "score_distribution")
     clean = publish_score_table(spark, _pages(spark, root), out)
-    url = jdbc_url or embedded_database_url("scores")
+    url = jdbc_url or embedded_database_url(spark, "scores")
     replace_sql_table(clean, url, "score_distribution")
-    export_workbooks(clean, posixpath.join(out, "workbooks"), "score_table",
-                     by=("region", "exam_year"), order=[F.col("page_id"), F.col("row_no")]).collect()
+    publish_workbooks(clean, out, "score_table", by=("region", "exam_year"),
+                      order=[F.col("page_id"), F.col("row_no")])
     path = replace_table(sp.score_distribution(clean), posixpath.join(out, "histogram"))
     return spark.read.parquet(path)
 
@@ -138,10 +138,8 @@ def score_table_scrape(spark: SparkSession, root: str, out_dir: str | None = Non
     replace_table(failures, posixpath.join(out, "skipped_pages"))
     path = replace_table(rows, posixpath.join(out, "scraped_scores"))
     stored = spark.read.parquet(path)
-    export_workbooks(stored.select("page_id", "row_no", F.to_json("headers").alias("headers"),
-                                   F.to_json("cells").alias("cells")),
-                     posixpath.join(out, "workbooks"), "scraped_scores", by=("page_id",),
-                     order=[F.col("row_no")]).collect()
+    publish_workbooks(stored.withColumns({"headers": F.to_json("headers"), "cells": F.to_json("cells")}), out,
+                      "scraped_scores", by=("region", "exam_year"), order=[F.col("page_id"), F.col("row_no")])
     return stored.select("page_id", "row_no", "headers", "cells")
 
 

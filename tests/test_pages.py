@@ -113,7 +113,7 @@ def test_score_distribution_publishes_the_cleaned_table(spark, small, tmp_path):
     from tests.multiset import spark_rows
 
     out = str(tmp_path / "dist")
-    url = embedded_database_url("scores")
+    url = embedded_database_url(spark, "scores")
     hist = scores.score_distribution_report(spark, small, out_dir=out, jdbc_url=url)
     cleaned = spark.read.parquet(f"{out}/score_table").select(
         "page_id", "region", "exam_year", "row_no", "score", *sp.COUNT_COLUMNS)

@@ -4,13 +4,13 @@ import pytest
 
 from admitflow.operators.reports import HTML_HEAD, HTML_TAIL, html_documents
 from admitflow.plans import catalog, shortlists
-from admitflow.sinks.files import export_workbooks
+from admitflow.sinks.files import export_workbooks, publish_workbooks, task_path
 from admitflow.sinks.tables import embedded_database_url, read_sql_table, replace_sql_table
 from admitflow.sources.workbooks import scan_workbooks
 
 
 def test_sql_table_is_dropped_and_recreated(spark, small):
-    url = embedded_database_url("t")
+    url = embedded_database_url(spark, "t")
     first = catalog.sql_table_replace(spark, small, url=url).collect()
     # A different table under the same name, then the directory again.
     replace_sql_table(spark.createDataFrame([(1,)], "x int"), url, "school_info")
@@ -142,3 +142,20 @@ def test_student_shortlist_with_parameters(spark, small, tmp_path):
     assert scan_workbooks(spark, str(tmp_path / "one" / "workbooks")).count() == len(rows)
     with pytest.raises(ValueError):
         shortlists.student_shortlist(spark, small, region="澄岚省", exam_year=2023, track_label="综合")
+
+
+def test_task_paths_follow_sparks_own_resolution(spark, tmp_path):
+    assert task_path(spark, str(tmp_path)) == str(tmp_path)
+    assert task_path(spark, f"file://{tmp_path}") == str(tmp_path)
+    assert task_path(spark, "s3a://bucket/a b") == "s3://bucket/a b"
+    with pytest.raises(ValueError, match="wasbs"):
+        task_path(spark, "wasbs://box@account/out")
+
+
+def test_published_workbooks_are_listed_in_a_table(spark, tmp_path):
+    rows = spark.range(10).selectExpr("id % 3 AS g", "id")
+    files = publish_workbooks(rows, str(tmp_path), "part", by=("g",))
+    assert {(r.file_name, r.data_rows) for r in files.collect()} == {
+        ("part_0.xlsx", 4), ("part_1.xlsx", 3), ("part_2.xlsx", 3)}
+    assert {p.name for p in (tmp_path / "workbooks").iterdir() if p.suffix == ".xlsx"} == {
+        "part_0.xlsx", "part_1.xlsx", "part_2.xlsx"}
