@@ -31,15 +31,22 @@ def id_remainder(modulus: int, column: str = "doc_id") -> F.Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % modulus
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Later steps read the files, so losing an executor never recomputes (or
     changes) what was already decided, and each step reads only its columns.
     """
-    return stored_at(df, shared_dir(df.sparkSession, name))
-
-
-def stored_at(df: DataFrame, path: str) -> DataFrame:
-    df.write.option("compression", "zstd").parquet(path)
+    return stored_at(df, shared_dir(df.sparkSession, name), batch_rows)
+
+
+def stored_at(df: DataFrame, path: str, batch_rows: int | None = None) -> DataFrame:
+    """``stored`` at a given path. Python workers get ``batch_rows`` rows at a time, if given, to save memory."""
+    conf, setting = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(setting)
+    conf.set(setting, str(batch_rows or usual))
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(setting, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -32,6 +32,7 @@ DISCOUNT = {"leaf": 0.8, "parent": 0.75, "root": 0.6}
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 2, 3
 CHUNK_TOKENS = 750_000
+TEXTS_AT_ONCE = 500                   # texts that a Python worker holds besides its chunk
 WORD_BITS = 48                        # words are told apart by this much of their hash
 END = b" "                            # the end of a text; no word holds a space
 STEPS = 3000.0                        # log10 probabilities travel in steps of 1/3000
@@ -223,17 +224,6 @@ def _totals_of(seatings: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.array(sums[:len(places)], dtype=np.int64), np.array(sums[len(places):], dtype=np.int64)
 
 
-def _stored_singly(seatings: DataFrame, path: str) -> DataFrame:
-    """``stored_at`` with one owner's seating in a Python worker at a time, as each takes megabytes."""
-    conf, rows = seatings.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    usual = conf.get(rows)
-    conf.set(rows, "1")
-    try:
-        return stored_at(seatings, path)
-    finally:
-        conf.set(rows, usual)
-
-
 def score_texts(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", text_col: str = "text",
                 owners: int | None = None) -> DataFrame:
     """Log10 probabilities of whole texts under a model learned from the rows not ``held_out``.
@@ -267,7 +257,8 @@ def score_texts(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", tex
             yield done()
 
     chunks = stored(docs.select(F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                                text_or_empty(text_col).alias("text")).mapInPandas(split, schema), "lm-chunks")
+                                text_or_empty(text_col).alias("text")).mapInPandas(split, schema),
+                    "lm-chunks", TEXTS_AT_ONCE)
     sent = chunks.where("owner >= 0").select("chunk", "owner", "words", "cells", "leaves", "counts")
     path = shared_dir(spark, "lm-seating")
     seatings = stored_at(sent.groupBy("owner").applyInPandas(_open, SEATING), path)
@@ -285,7 +276,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", tex
                     yield pd.DataFrame([seating.row(row.owner)])
 
         replaced, path = path, shared_dir(spark, "lm-seating")
-        seatings = _stored_singly(seatings.mapInPandas(sweep, SEATING), path)
+        seatings = stored_at(seatings.mapInPandas(sweep, SEATING), path, batch_rows=1)   # megabytes each
         if step < BURN_IN + SAMPLES - 1:
             customers, tables = _totals_of(seatings)
         files, folder = hadoop_path(spark, replaced)      # written above, read for the last time
