@@ -1,16 +1,18 @@
 """Hierarchical Pitman-Yor language model over words.
 
-Each word is drawn in a restaurant chosen by the word before it. Restaurants
-share parents, which share the root, so rare contexts borrow from common ones.
-A customer sits at a table already serving its word, or opens one, which sends
-a customer to the parent. Gibbs sweeps reseat the customers of every word;
-the predictive probabilities of the later sweeps are averaged.
+Each word is drawn in the restaurant of the word before it. Every previous word
+has a restaurant of its own; their parent is the root, which has no context, so
+rare contexts borrow from all text. A customer sits at a table already serving
+its word, or opens one, which sends a customer to the root. Gibbs sweeps reseat
+the customers of every word; the predictive probabilities of the later sweeps
+are averaged.
 
 The work is dealt out by word. Chunks of documents send their distinct
-(word, restaurant) cells with counts to the word's owner, however often a word
-occurs; owners hold the seating, and only the restaurants' totals (a few
-hundred numbers) meet between sweeps. Owners answer each chunk's cells with
-probabilities, and the chunk adds them up per document.
+(word, word before) cells with counts to the word's owner, however often a pair
+occurs; owners hold the seating. A restaurant's cells lie with many owners, so
+between sweeps its totals are added up in a table keyed by context, which is
+joined back to the owners. Owners answer each chunk's cells with probabilities,
+and the chunk adds them up per document.
 """
 
 from __future__ import annotations
@@ -26,9 +28,7 @@ from pyspark.sql import types as T
 from admitflow.llm.common import stored, stored_at, text_or_empty
 from admitflow.session import hadoop_path, shared_dir, ship_package
 
-LEAF_BITS, PARENT_BITS = 8, 4         # 256 context restaurants, 16 parents, one root
-LEAVES, PARENTS = 1 << LEAF_BITS, 1 << PARENT_BITS
-DISCOUNT = {"leaf": 0.8, "parent": 0.75, "root": 0.6}
+DISCOUNT = {"context": 0.8, "root": 0.6}
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 2, 3
 CHUNK_TOKENS = 750_000
@@ -37,14 +37,17 @@ WORD_BITS = 48                        # words are told apart by this much of the
 END = b" "                            # the end of a text; no word holds a space
 STEPS = 3000.0                        # log10 probabilities travel in steps of 1/3000
 
-CHUNK = "chunk long, owner int, words binary, cells binary, leaves binary, counts binary, refs binary, lengths binary"
-SEATING = ("owner int, words binary, cells binary, leaves binary, counts binary, leaf_tables binary, "
-           "parent_tables binary, root_tables binary, average binary, customers array<long>, tables array<long>")
+CHUNK = ("chunk long, owner int, words binary, cells binary, contexts binary, places binary, counts binary, "
+         "refs binary, lengths binary")
+TOTALS = "home: int, contexts: binary, customers: binary, tables: binary"
+SEATING = ("chunk long, owner int, asked binary, cells binary, places binary, counts binary, tables binary, "
+           f"root_tables binary, average binary, totals array<struct<{TOTALS}>>, "
+           "root_customers long, root_opened long, learned long")
 
 
 def pack_ints(values: np.ndarray, kind: str) -> bytes:
     """Integers with equal-weight bytes side by side, which compress well."""
-    return values.astype(kind).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.astype(kind).view(np.uint8).reshape(len(values), np.dtype(kind).itemsize).T.tobytes()
 
 
 def unpack_ints(data: bytes, kind: str) -> np.ndarray:
@@ -78,40 +81,43 @@ class Chunk:
         """One message of cells per owner, and one row that keeps each document's cells."""
         digest = xxhash.xxh64_intdigest
         hashes = np.fromiter((digest(w) for w in self.ids), np.uint64, len(self.ids))
-        leaf_of = (hashes & np.uint64(LEAVES - 1)).astype(np.int64)
-        order = np.argsort(hashes >> np.uint64(64 - WORD_BITS), kind="stable")
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        words = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)[order]
-        tokens = np.concatenate(self.tokens)
+        words, place = np.unique((hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), return_inverse=True)
+        tokens = place[np.concatenate(self.tokens)]
         lengths = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
-        before = np.concatenate(([0], tokens[:-1]))           # a text starts after an end
-        keys, refs = np.unique(place[tokens] * LEAVES + leaf_of[before], return_inverse=True)
+        before = np.concatenate((place[:1], tokens[:-1]))     # a text starts after an end
+        keys, refs = np.unique(tokens * len(words) + before, return_inverse=True)
         learns = np.repeat([not held for _, held in self.docs], lengths)
         counts = np.bincount(refs, learns, len(keys)).astype(np.int64)
         refs = np.sort(refs + np.repeat(np.arange(len(lengths)), lengths) * len(keys)) % len(keys)
 
-        word, leaf = keys // LEAVES, keys % LEAVES
-        width = (1 << WORD_BITS) // owners + 1
-        edges = np.searchsorted(words[word], np.arange(owners + 1) * width)
+        word, context = np.divmod(keys, len(words))
+        edges = np.searchsorted(words[word], np.arange(owners + 1) * _width(owners))
         rows = []
         for owner in np.flatnonzero(np.diff(edges)):
             part = slice(edges[owner], edges[owner + 1])
             starts = _runs(word[part])
+            contexts, places = np.unique(context[part], return_inverse=True)
             rows.append({"chunk": number, "owner": int(owner),
                          "words": pack_ints(np.diff(words[word[part][starts]], prepend=0), "<u8"),
-                         "cells": pack_ints(np.diff(starts, append=part.stop - part.start), "<u2"),
-                         "leaves": pack_ints(leaf[part], "u1"), "counts": pack_ints(counts[part], "<u8")})
+                         "cells": pack_ints(np.diff(starts, append=part.stop - part.start), "<u4"),
+                         "contexts": pack_ints(np.diff(words[contexts], prepend=0), "<u8"),
+                         "places": pack_ints(places, "<u4"), "counts": pack_ints(counts[part], "<u8")})
         rows.append({"chunk": number, "owner": -1, "refs": pack_ints(np.diff(refs, prepend=0), "<i4"),
+                     "cells": pack_ints(np.diff(_runs(word), append=len(word)), "<u4"),
                      "lengths": pack_ints(lengths, "<u4"), "docs": self.docs})
         return rows
 
 
+def _width(parts: int) -> int:
+    """Word hashes that each of ``parts`` equal ranges spans."""
+    return (1 << WORD_BITS) // parts + 1
+
+
 def _cells(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word, leaf) of each cell of a message or seating, and its training count if the row has it."""
-    words = np.cumsum(unpack_ints(row.words, "<u8"))
-    return (np.repeat(words, unpack_ints(row.cells, "<u2")), unpack_ints(row.leaves, "u1"),
-            *([unpack_ints(row.counts, "<u8")] if hasattr(row, "counts") else []))
+    """Word, word before and training count of each cell of a chunk's message."""
+    words, contexts = (np.cumsum(unpack_ints(x, "<u8")) for x in (row.words, row.contexts))
+    return (np.repeat(words, unpack_ints(row.cells, "<u4")), contexts[unpack_ints(row.places, "<u4")],
+            unpack_ints(row.counts, "<u8"))
 
 
 def reseat(customers: np.ndarray, pull: np.ndarray, discount: float, rng) -> np.ndarray:
@@ -132,96 +138,105 @@ def reseat(customers: np.ndarray, pull: np.ndarray, discount: float, rng) -> np.
     return tables
 
 
-def _totals(leaf, parent_of, counts, leaf_tables, parent_customers, parent_tables, root_customers, root_tables):
-    """Customers and tables of every restaurant: leaves, parents, root."""
-    pairs = ((counts, leaf_tables, leaf, LEAVES), (parent_customers, parent_tables, parent_of, PARENTS))
-    customers, tables = ([np.bincount(place, values[i], n) for *values, place, n in pairs] for i in (0, 1))
-    return (np.concatenate([*customers, [root_customers.sum()]]).astype(np.int64),
-            np.concatenate([*tables, [root_tables.sum()]]).astype(np.int64))
+class Seating:
+    """The tables of one owner's words in the restaurants of all words before them.
 
+    ``cells`` counts the contexts of each word, ``places`` is each cell's position in ``contexts``.
+    """
 
-class Seating:
-    """The tables of one owner's words in all restaurants."""
-
-    def __init__(self, word, leaf, counts):
-        self.word, self.leaf, self.counts = word, leaf, counts
-        self.parents = _runs(word * PARENTS + (leaf >> (LEAF_BITS - PARENT_BITS)))
-        self.roots = _runs(word[self.parents])
-        self.parent_of_cell = np.repeat(np.arange(len(self.parents)), np.diff(self.parents, append=len(word)))
-        self.root_of_parent = np.repeat(np.arange(len(self.roots)), np.diff(self.roots, append=len(self.parents)))
-        self.leaf_tables = (counts > 0).astype(np.int64)
-        self.parent_tables = (self._parent_customers() > 0).astype(np.int64)
-        self.root_tables = (self._root_customers() > 0).astype(np.int64)
-        self.average = np.zeros(len(word))
-
-    def _parent_customers(self):
-        return np.add.reduceat(self.leaf_tables, self.parents)
-
-    def _root_customers(self):
-        return np.add.reduceat(self.parent_tables, self.roots)
-
-    def word_counts(self) -> np.ndarray:
-        """Training count of each cell's word."""
-        return np.add.reduceat(np.add.reduceat(self.counts, self.parents), self.roots)[
-            self.root_of_parent[self.parent_of_cell]]
-
-    def sweep(self, customers: np.ndarray, tables: np.ndarray, types: int, keep: bool, rng) -> None:
-        """Add this seating's predictions to the average if ``keep``, then reseat all customers."""
-        parent = LEAVES + (self.leaf[self.parents] >> (LEAF_BITS - PARENT_BITS))
-        root = LEAVES + PARENTS
-
-        def level(name, place, own, own_tables, above):
+    def __init__(self, cells, places, counts, contexts):
+        self.cells, self.places, self.counts, self.contexts = cells, places, counts, contexts
+        self.starts = np.cumsum(cells) - cells
+        self.tables = (counts > 0).astype(np.int64)
+        self.root_tables = (self.root_customers() > 0).astype(np.int64)
+        self.average = np.zeros(len(counts))
+
+    def root_customers(self) -> np.ndarray:
+        return np.add.reduceat(self.tables, self.starts)
+
+    def sweep(self, customers, tables, root: tuple[int, int], types: int, sample: int, rng) -> None:
+        """Add this seating's predictions to the average from ``sample`` 1 on, then reseat all customers.
+
+        ``customers`` and ``tables`` are the totals of the restaurants in ``contexts``, ``root`` those of the root.
+        """
+        def level(name, all_customers, all_tables, own, own_tables, above):
             """Predictions in a restaurant, and the weight of opening a table there."""
-            pull = (STRENGTH + DISCOUNT[name] * tables[place]) * above
-            return (own - DISCOUNT[name] * own_tables + pull) / (STRENGTH + customers[place]), pull
-
-        at_root, root_pull = level("root", root, self._root_customers(), self.root_tables,
-                                   np.full(len(self.roots), 1 / types))
-        at_parent, parent_pull = level("parent", parent, self._parent_customers(), self.parent_tables,
-                                       at_root[self.root_of_parent])
-        at_leaf, leaf_pull = level("leaf", self.leaf, self.counts, self.leaf_tables, at_parent[self.parent_of_cell])
-        if keep:
-            self.average += at_leaf / SAMPLES
-        self.leaf_tables = reseat(self.counts, leaf_pull, DISCOUNT["leaf"], rng)
-        self.parent_tables = reseat(self._parent_customers(), parent_pull, DISCOUNT["parent"], rng)
-        self.root_tables = reseat(self._root_customers(), root_pull, DISCOUNT["root"], rng)
-
-    def row(self, owner: int) -> dict:
-        starts = self.parents[self.roots]
-        customers, tables = _totals(self.leaf, self.leaf[self.parents] >> (LEAF_BITS - PARENT_BITS), self.counts,
-                                    self.leaf_tables, self._parent_customers(), self.parent_tables,
-                                    self._root_customers(), self.root_tables)
-        return {"owner": owner, "words": pack_ints(np.diff(self.word[starts], prepend=0), "<u8"),
-                "cells": pack_ints(np.diff(starts, append=len(self.word)), "<u2"), "leaves": pack_ints(self.leaf, "u1"),
-                "counts": pack_ints(self.counts, "<u8"), "leaf_tables": pack_ints(self.leaf_tables, "<u4"),
-                "parent_tables": pack_ints(self.parent_tables, "<u4"), "root_tables": pack_ints(self.root_tables, "<u4"),
-                "average": self.average.astype("<f4").tobytes(), "customers": customers, "tables": tables}
+            pull = (STRENGTH + DISCOUNT[name] * all_tables) * above
+            return (own - DISCOUNT[name] * own_tables + pull) / (STRENGTH + all_customers), pull
+
+        at_root, root_pull = level("root", *root, self.root_customers(), self.root_tables,
+                                   np.full(len(self.cells), 1 / types))
+        here, pull = level("context", customers[self.places], tables[self.places], self.counts, self.tables,
+                           np.repeat(at_root, self.cells))
+        if sample > 0:
+            self.average += (here - self.average) / sample
+        self.tables = reseat(self.counts, pull, DISCOUNT["context"], rng)
+        self.root_tables = reseat(self.root_customers(), root_pull, DISCOUNT["root"], rng)
+
+    def totals(self, homes: int) -> list[dict]:
+        """This owner's customers and tables in each restaurant, one message for each range of contexts."""
+        customers, tables = (np.bincount(self.places, x, len(self.contexts)) for x in (self.counts, self.tables))
+        edges = np.searchsorted(self.contexts, np.arange(homes + 1) * _width(homes))
+        parts = [(int(home), slice(edges[home], edges[home + 1])) for home in np.flatnonzero(np.diff(edges))]
+        return [{"home": home, "contexts": pack_ints(np.diff(self.contexts[part], prepend=0), "<u8"),
+                 "customers": pack_ints(customers[part], "<u8"), "tables": pack_ints(tables[part], "<u8")}
+                for home, part in parts]
+
+    def row(self, owner: int, homes: int) -> dict:
+        log = np.round(-np.log10(self.average) * STEPS) if self.average.any() else self.average[:0]
+        return {"chunk": -1, "owner": owner, "asked": None, "cells": pack_ints(self.cells, "<u4"),
+                "places": pack_ints(self.places, "<u4"), "counts": pack_ints(self.counts, "<u8"),
+                "tables": pack_ints(self.tables, "<u4"), "root_tables": pack_ints(self.root_tables, "<u4"),
+                "average": pack_ints(log, "<u2"), "totals": self.totals(homes),
+                "root_customers": int(self.root_customers().sum()), "root_opened": int(self.root_tables.sum()),
+                "learned": int(self.counts.sum())}
 
     @classmethod
     def read(cls, row) -> Seating:
-        seating = cls(*_cells(row))
-        for name in ("leaf_tables", "parent_tables", "root_tables"):
-            setattr(seating, name, unpack_ints(getattr(row, name), "<u4"))
-        seating.average = np.frombuffer(row.average, "<f4").astype(np.float64)
+        contexts = [np.cumsum(unpack_ints(t["contexts"], "<u8")) for t in row.totals]
+        seating = cls(unpack_ints(row.cells, "<u4"), unpack_ints(row.places, "<u4"), unpack_ints(row.counts, "<u8"),
+                      np.concatenate(contexts))
+        seating.tables, seating.root_tables = unpack_ints(row.tables, "<u4"), unpack_ints(row.root_tables, "<u4")
+        if row.average:
+            seating.average = 10 ** (unpack_ints(row.average, "<u2") / -STEPS)
         return seating
 
 
-def _open(frame: pd.DataFrame) -> pd.DataFrame:
-    """An owner's first seating: all messages' cells added up, one table for each."""
-    word, leaf, counts = (np.concatenate(c) for c in zip(*map(_cells, frame.itertuples())))
-    order = np.lexsort((leaf, word))
-    word, leaf = word[order], leaf[order]
-    starts = _runs(word * LEAVES + leaf) if len(word) else order
-    seating = Seating(word[starts], leaf[starts], np.add.reduceat(counts[order], starts))
-    return pd.DataFrame([seating.row(int(frame["owner"].iloc[0]))])
-
-
-def _totals_of(seatings: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Customers and tables of every restaurant, summed over owners into one row."""
-    places = range(LEAVES + PARENTS + 1)
-    sums = seatings.agg(*[F.coalesce(F.sum(F.get(c, F.lit(i))), F.lit(0)) for c in ("customers", "tables")
-                          for i in places]).first()
-    return np.array(sums[:len(places)], dtype=np.int64), np.array(sums[len(places):], dtype=np.int64)
+def open_seating(messages: list) -> tuple[Seating, list[np.ndarray]]:
+    """An owner's first seating, one table for each cell seen, and where each message's cells are in it."""
+    parts = [_cells(m) for m in messages]
+    word, context, counts = (np.concatenate(c) for c in zip(*parts))
+    order = np.lexsort((context, word))
+    word, context = word[order], context[order]
+    new = np.concatenate(([True], (word[1:] != word[:-1]) | (context[1:] != context[:-1])))
+    starts, at = np.flatnonzero(new), np.empty_like(order)
+    at[order] = np.cumsum(new) - 1
+    contexts, places = np.unique(context[starts], return_inverse=True)
+    seating = Seating(np.diff(_runs(word[starts]), append=len(starts)), places,
+                      np.add.reduceat(counts[order], starts), contexts)
+    return seating, np.split(at, np.cumsum([len(p[0]) for p in parts])[:-1])
+
+
+def add_totals(frame: pd.DataFrame) -> pd.DataFrame:
+    """Customers and tables of a range of restaurants over all owners, for each owner in its own order."""
+    contexts = [np.cumsum(unpack_ints(x, "<u8")) for x in frame["contexts"]]
+    ends = np.cumsum([len(c) for c in contexts])[:-1]
+    at = np.unique(np.concatenate(contexts), return_inverse=True)[1]
+    sums = {name: [pack_ints(x, "<u8") for x in np.split(
+        np.bincount(at, np.concatenate([unpack_ints(x, "<u8") for x in frame[name]]))[at], ends)]
+        for name in ("customers", "tables")}
+    return frame[["owner", "home"]].assign(**sums)
+
+
+def _kept(df: DataFrame, path: str) -> DataFrame:
+    """``stored_at``, removing the write's shuffle files at once: each is as large as a seating."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    usual = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return stored_at(df, path)
+    finally:
+        conf.set(setting, usual)
 
 
 def score_texts(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", text_col: str = "text",
@@ -256,45 +271,68 @@ def score_texts(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", tex
         if chunk.docs:
             yield done()
 
-    chunks = stored(docs.select(F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                                text_or_empty(text_col).alias("text")).mapInPandas(split, schema),
-                    "lm-chunks", TEXTS_AT_ONCE)
-    sent = chunks.where("owner >= 0").select("chunk", "owner", "words", "cells", "leaves", "counts")
-    path = shared_dir(spark, "lm-seating")
-    seatings = stored_at(sent.groupBy("owner").applyInPandas(_open, SEATING), path)
+    def drop(path: str) -> None:
+        """Remove a folder written above and read for the last time."""
+        files, folder = hadoop_path(spark, path)
+        files.delete(folder, True)
+
+    chunks_path = shared_dir(spark, "lm-chunks")
+    chunks = stored_at(docs.select(F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                                   text_or_empty(text_col).alias("text")).mapInPandas(split, schema),
+                       chunks_path, TEXTS_AT_ONCE)
+    homes = max(1, owners // 4)
+
+    def seat(frame: pd.DataFrame) -> pd.DataFrame:
+        owner = int(frame["owner"].iloc[0])
+        seating, asked = open_seating(list(frame.itertuples()))
+        return pd.DataFrame([seating.row(owner, homes), *(
+            {"chunk": chunk, "owner": owner, "asked": pack_ints(np.diff(at, prepend=0), "<u4")}
+            for chunk, at in zip(frame["chunk"], asked))]).astype(object).where(lambda f: f.notna(), None)
+
+    sent = chunks.where("owner >= 0").select("chunk", "owner", "words", "cells", "contexts", "places", "counts")
+    opened = _kept(sent.groupBy("owner").applyInPandas(seat, SEATING), shared_dir(spark, "lm-opened"))
+    texts = stored(chunks.where("owner < 0").select("chunk", "cells", "refs", "lengths", "docs"), "lm-texts")
+    drop(chunks_path)
+    seatings, path = opened.where("chunk < 0"), None
+
+    def sums(*names: str) -> tuple[int, ...]:
+        return tuple(seatings.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in names]).first())
+
     # At first every known word has one table in the root, so its tables count the vocabulary.
-    customers, tables = _totals_of(seatings)
-    known_types, train_tokens = int(tables[-1]), int(customers[:LEAVES].sum())
+    *root, train_tokens = sums("root_customers", "root_opened", "learned")
+    known_types = root[1]
 
     for step in range(BURN_IN + SAMPLES):
-        def sweep(frames, customers=customers, tables=tables, step=step):
-            for frame in frames:
-                for row in frame.itertuples():
-                    seating = Seating.read(row)
-                    seating.sweep(customers, tables, known_types + 1, step >= BURN_IN,
-                                  np.random.default_rng([step, row.owner]))
-                    yield pd.DataFrame([seating.row(row.owner)])
-
+        def sweep(seated: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+            row, totals = next(seated.itertuples()), totals.sort_values("home")
+            seating = Seating.read(row)
+            customers, tables = (np.concatenate([unpack_ints(x, "<u8") for x in totals[c]]) for c in ("customers", "tables"))
+            seating.sweep(customers, tables, root, known_types + 1, step - BURN_IN + 1,
+                          np.random.default_rng([step, row.owner]))
+            return pd.DataFrame([seating.row(row.owner, homes)])
+
+        totals = (seatings.select("owner", F.inline("totals")).groupBy("home")
+                  .applyInPandas(add_totals, "owner int, home int, customers binary, tables binary"))
         replaced, path = path, shared_dir(spark, "lm-seating")
-        seatings = stored_at(seatings.mapInPandas(sweep, SEATING), path, batch_rows=1)   # megabytes each
+        seatings = _kept(seatings.groupBy("owner").cogroup(totals.groupBy("owner")).applyInPandas(sweep, SEATING), path)
         if step < BURN_IN + SAMPLES - 1:
-            customers, tables = _totals_of(seatings)
-        files, folder = hadoop_path(spark, replaced)      # written above, read for the last time
-        files.delete(folder, True)
+            root = sums("root_customers", "root_opened")
+        if replaced:
+            drop(replaced)
 
     def answer(messages: pd.DataFrame, seated: pd.DataFrame) -> pd.DataFrame:
-        seating = Seating.read(next(seated.itertuples()))
-        keys, counts = seating.word * LEAVES + seating.leaf, seating.word_counts()
-        log = np.round(-np.log10(seating.average) * STEPS)
-        rows = []
+        row = next(seated.itertuples())
+        cells, log = unpack_ints(row.cells, "<u4"), unpack_ints(row.average, "<u2")
+        counts = np.add.reduceat(unpack_ints(row.counts, "<u8"), np.cumsum(cells) - cells)
+        word, rows = np.repeat(np.arange(len(cells)), cells), []
         for m in messages.itertuples():
-            word, leaf = _cells(m)
-            at = np.searchsorted(keys, word * LEAVES + leaf)
-            rows.append((m.chunk, m.owner, pack_ints(log[at], "<u2"), pack_ints(counts[at], "<u8")))
+            at = np.cumsum(unpack_ints(m.asked, "<u4"))
+            words = word[at]
+            rows.append((m.chunk, m.owner, pack_ints(log[at], "<u2"), pack_ints(counts[words[_runs(words)]], "<u8")))
         return pd.DataFrame(rows, columns=["chunk", "owner", "log", "known"])
 
-    answers = (sent.drop("counts").groupBy("owner")
-               .cogroup(seatings.groupBy("owner"))
+    answers = (opened.where("chunk >= 0").select("chunk", "owner", "asked").groupBy("owner")
+               .cogroup(seatings.select("owner", "cells", "counts", "average").groupBy("owner"))
                .applyInPandas(answer, "chunk long, owner int, log binary, known binary"))
 
     def add_up(kept: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
@@ -302,6 +340,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", tex
         log = np.concatenate([unpack_ints(x, "<u2") for x in answered["log"]]) / -STEPS
         counts = np.concatenate([unpack_ints(x, "<u8") for x in answered["known"]])
         row = next(kept.itertuples())
+        counts = np.repeat(counts, unpack_ints(row.cells, "<u4"))
         refs, lengths = np.cumsum(unpack_ints(row.refs, "<i4")), unpack_ints(row.lengths, "<u4")
         starts = np.cumsum(lengths) - lengths
         base = np.log10((counts + 1) / (train_tokens + known_types + 1))
@@ -313,5 +352,5 @@ def score_texts(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", tex
 
     result = T.StructType([*doc.fields, *T.StructType.fromDDL(
         "n_tokens long, n_known long, train_tokens long, base_score double, score double").fields])
-    return (chunks.where("owner < 0").select("chunk", "refs", "lengths", "docs").groupBy("chunk")
+    return (texts.groupBy("chunk")
             .cogroup(answers.groupBy("chunk")).applyInPandas(add_up, result))

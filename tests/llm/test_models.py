@@ -44,16 +44,27 @@ def test_language_model_on_odd_rows(spark):
 def test_predictions_sum_to_one():
     """Every restaurant's probabilities over the known words and one unseen type sum to one."""
     rng = np.random.default_rng(1)
-    words, leaves = np.divmod(np.unique(rng.integers(0, 40 * language_model.LEAVES, 20_000)), language_model.LEAVES)
-    full = np.ones(len(words), np.int64) * rng.integers(0, 60, len(words))
-    seating = language_model.Seating(words, leaves, full)
+    words, contexts = 40, 300
+    places, counts = np.tile(np.arange(contexts), words), rng.integers(0, 60, words * contexts)
+    seating = language_model.Seating(np.full(words, contexts), places, counts, np.arange(contexts))
     for _ in range(3):
-        row = seating.row(0)
-        seating.average[:] = 0
-        seating.sweep(row["customers"], row["tables"], 41, True, rng)
-    leaf = int(np.bincount(leaves).argmax())
-    if np.count_nonzero(leaves == leaf) == 40:
-        assert 0.9 < seating.average[leaves == leaf].sum() * language_model.SAMPLES < 1
+        customers, tables = (np.bincount(places, x).astype(np.int64) for x in (seating.counts, seating.tables))
+        root = int(seating.root_customers().sum()), int(seating.root_tables.sum())
+        seating.sweep(customers, tables, root, words + 1, 1, rng)
+        new = 1 / (words + 1)
+        for name, all_customers, all_tables in (("root", *root), ("context", customers, tables)):
+            new = new * (1 + language_model.DISCOUNT[name] * all_tables) / (1 + all_customers)
+        assert np.bincount(places, seating.average) + new == pytest.approx(np.ones(contexts))
+
+
+def test_every_previous_word_has_its_own_restaurant(spark):
+    """Of 3,000 made-up words, each is always followed by the same one: the word before tells the next."""
+    rng = np.random.default_rng(2)
+    rows = [(i, " ".join(f"a{n} b{n}" for n in rng.integers(0, 3000, 500))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = language_model.score_texts(docs, F.col("doc_id") < 20).where("held_out").collect()
+    # The first word of a pair is one of 3,000 (3.5 digits), the second is nearly certain.
+    assert len(got) == 20 and all(r["score"] / 500 > -4.0 for r in got)
 
 
 def _accuracy(rows, labels, name):
