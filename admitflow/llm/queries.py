@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitflow.llm import (exact_dedup, language_model, mixing, packing, quality, simhash, toxicity, url_filter,
-                           vector_search)
+from admitflow.llm import (exact_dedup, language_model, lexical_search, mixing, packing, quality, simhash, toxicity,
+                           url_filter, vector_search)
 from admitflow.llm.common import id_remainder, table
 
 
@@ -65,3 +65,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Every text's log10 probability; a seventh of the ids is held out from training."""
     return language_model.score_texts(table(spark, root, "documents"), id_remainder(7) == 2)
+
+
+def best_benchmark_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.best_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
