@@ -31,14 +31,15 @@ def tier_tags() -> Column:
 
 
 def export_file_name(exam_year="exam_year", track="track", student_name="student_name",
-                     student_id="student_id", suffix=".xlsx") -> Column:
-    """志愿<year>-<track>-<name>-<student_id>.xlsx, safe as a file name.
+                     ids=("student_id", "request_id"), suffix=".xlsx") -> Column:
+    """志愿<year>-<track>-<name>-<student_id>-<request_id>.xlsx, safe as a file name.
 
-    ``track`` must already be normalised; null is written as 'invalid'. The
-    student id keeps names unique when two students share a name.
+    ``track`` must already be normalised; null is written as 'invalid'. The ids
+    keep names apart when students share a name or ask more than once.
     """
     return F.concat(
         F.lit(EXPORT_PREFIX), col_of(exam_year).cast("string"), F.lit("-"),
         F.coalesce(col_of(track), F.lit("invalid")), F.lit("-"),
-        safe_file_part(student_name), F.lit("-"), col_of(student_id).cast("string"),
+        safe_file_part(student_name),
+        *[part for i in ids for part in (F.lit("-"), col_of(i).cast("string"))],
         F.lit(suffix))

@@ -17,6 +17,8 @@ WHITESPACE_CLASS = (r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
 # Bracket pairs that enclose notes in school names: ( [ （ 【 open, ) ] ） 】 close.
 # A span runs from an opener to the first closer of any kind on the same line.
 BRACKET_SPAN = r"[(\[（【][^)\]）】\n]*[)\]）】]"
+# The same without the limit to one line.
+BRACKET_SPAN_ANY_LINE = r"[(\[（【][^)\]）】]*[)\]）】]"
 
 FULLWIDTH_DIGITS = "０１２３４５６７８９"
 ASCII_DIGITS = "0123456789"
@@ -34,9 +36,9 @@ def trim_ws(c) -> Column:
     return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
-def strip_brackets(c) -> Column:
+def strip_brackets(c, span: str = BRACKET_SPAN) -> Column:
     """Remove every bracketed note, wherever it sits; nothing is trimmed."""
-    return F.regexp_replace(col_of(c), BRACKET_SPAN, "")
+    return F.regexp_replace(col_of(c), span, "")
 
 
 def ascii_digits(c) -> Column:

@@ -16,13 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitflow.functions.text import strip_brackets, trim_ws
+from admitflow.functions.text import BRACKET_SPAN_ANY_LINE, strip_brackets, trim_ws
 from admitflow.session import checkpoint_root
 
 
 def bare_school_name(c="school_name") -> F.Column:
-    """Bracket-free, trimmed name; empty results count as no name."""
-    return F.nullif(trim_ws(strip_brackets(c)), F.lit(""))
+    """Bracket-free, trimmed name, notes of several lines removed too; empty results count as no name."""
+    return F.nullif(trim_ws(strip_brackets(c, BRACKET_SPAN_ANY_LINE)), F.lit(""))
 
 
 def school_links(*tables: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from admitflow.functions.tracks import PHYSICS, request_track, validate_track
+from admitflow.functions.tracks import validate_track
 from admitflow.operators.cohort import major_means, ranked_pool, shortlist_order
 
 # Defaults: a physics student looking at ranks 49,000 to 51,000.
@@ -93,8 +93,3 @@ def student_shortlist(pool: DataFrame, region: str, exam_year: int,
 def shortlist_major_summary(shortlist: DataFrame) -> DataFrame:
     """Mean rank per major of one shortlist, numbered by that mean."""
     return major_means(shortlist).select("major_name", "avg_rank", "programmes", "major_order")
-
-
-def physics_pool(pool: DataFrame) -> DataFrame:
-    """Pool rows whose track label means physics, as stored."""
-    return pool.where(request_track("track") == F.lit(PHYSICS))

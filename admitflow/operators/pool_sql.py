@@ -31,16 +31,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY region, exam_year, track, major_
 WHERE place <= 3
 """
 
-# The default request: the first region holding physics rows, in its latest year.
+# The default request: the pool's first region, physics, in 2023.
 STUDENT_SHORTLIST = f"""
-WITH r AS ({RANKED_POOL}),
-pick AS (SELECT region, max(exam_year) AS exam_year FROM r WHERE track_key = 'physics'
-         GROUP BY region ORDER BY region LIMIT 1)
+WITH r AS ({RANKED_POOL})
 SELECT pool_row_id, region, exam_year, track, school_code, school_name, major_code, major_name,
        prior_rank, seats, tuition,
        row_number() OVER (ORDER BY major_name ASC NULLS LAST, prior_rank, pool_row_id) AS list_position
-FROM r JOIN pick USING (region, exam_year)
-WHERE track_key = 'physics' AND prior_rank BETWEEN 49000 AND 51000
+FROM r
+WHERE region = (SELECT min(region) FROM pool_rows) AND exam_year = 2023 AND track_key = 'physics' AND prior_rank BETWEEN 49000 AND 51000
 """
 
 SHORTLIST_MAJOR_SUMMARY = f"""

@@ -11,6 +11,7 @@ from admitflow.functions.labels import export_file_name
 from admitflow.functions.tracks import request_track, validate_track
 from admitflow.operators import cohort as c
 from admitflow.operators import pool as pl
+from admitflow.operators.admission import simulate_admission
 from admitflow.operators.ranges import band_join
 from admitflow.operators.reports import html_documents
 from admitflow.plans.catalog import _enriched, _prepared
@@ -23,6 +24,7 @@ from admitflow.sinks.tables import replace_table
 EXPORT_COLUMNS = ("pool_row_id", "region", "exam_year", "track", "school_code", "school_name",
                   "major_code", "major_name", "prior_rank", "seats", "tuition")
 DEFAULT_STUDENT = ""
+DEFAULT_YEAR = 2023
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -65,35 +67,27 @@ def approx_rank_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return pl.approx_rank_quantiles(_pool(spark, root))
 
 
-def _default_request(pool: DataFrame, track_label: str):
-    """The first region (by code point) and its latest year holding pool rows of the track."""
-    track = validate_track(track_label)
-    row = (pool.where(request_track("track") == F.lit(track))
-           .groupBy("region").agg(F.max("exam_year").alias("exam_year"))
-           .orderBy("region").limit(1).collect())
-    if not row:
-        raise ValueError("the pool holds no rows of that track")
-    return row[0]["region"], row[0]["exam_year"]
+def _first_region(pool: DataFrame) -> str:
+    """The first region of the pool by code point; '' if the pool is empty."""
+    return pool.agg(F.min("region")).first()[0] or ""
 
 
 def student_shortlist(spark: SparkSession, root: str, region: str | None = None,
-                      exam_year: int | None = None, track_label: str = pl.DEFAULT_TRACK_LABEL,
+                      exam_year: int = DEFAULT_YEAR, track_label: str = pl.DEFAULT_TRACK_LABEL,
                       rank_from=pl.DEFAULT_RANK_FROM, rank_to=pl.DEFAULT_RANK_TO,
-                      student_name: str = DEFAULT_STUDENT, student_id: int = 0,
+                      student_name: str = DEFAULT_STUDENT,
                       out_dir: str | None = None) -> DataFrame:
     """One student's sorted shortlist, exported as a workbook with its major summary.
 
-    Without a region and year, the first region and its latest year are used.
-    The workbook is named as ``export_name`` names files and replaces any
-    earlier one of that name; the per-major summary is published beside it.
+    Without a region, the pool's first one is used. The workbook is named after
+    the year, track and student and replaces any earlier one of that name; the
+    per-major summary is published beside it.
     """
     pool = _pool(spark, root)
-    if region is None or exam_year is None:
-        region, exam_year = _default_request(pool, track_label)
-    shortlist = pl.student_shortlist(pool, region, exam_year, track_label, rank_from, rank_to)
+    shortlist = pl.student_shortlist(pool, region or _first_region(pool), exam_year, track_label, rank_from, rank_to)
     out = _out(spark, out_dir, "student_shortlist")
     named = shortlist.withColumn("_f", export_file_name(
-        F.lit(exam_year), F.lit(validate_track(track_label)), F.lit(student_name), F.lit(student_id)))
+        F.lit(exam_year), F.lit(validate_track(track_label)), F.lit(student_name), ids=()))
     write_workbooks(named.withColumn("_g", F.lit(0)), posixpath.join(out, "workbooks"), "_g", "_f",
                     EXPORT_COLUMNS, [F.col("list_position")], partitions=1).collect()
     replace_table(pl.shortlist_major_summary(shortlist), posixpath.join(out, "major_summary"))
@@ -101,14 +95,12 @@ def student_shortlist(spark: SparkSession, root: str, region: str | None = None,
 
 
 def shortlist_major_summary(spark: SparkSession, root: str, region: str | None = None,
-                            exam_year: int | None = None, track_label: str = pl.DEFAULT_TRACK_LABEL,
+                            exam_year: int = DEFAULT_YEAR, track_label: str = pl.DEFAULT_TRACK_LABEL,
                             rank_from=pl.DEFAULT_RANK_FROM, rank_to=pl.DEFAULT_RANK_TO) -> DataFrame:
     """Mean rank per major of one student's shortlist, majors numbered by that mean."""
     pool = _pool(spark, root)
-    if region is None or exam_year is None:
-        region, exam_year = _default_request(pool, track_label)
     return pl.shortlist_major_summary(
-        pl.student_shortlist(pool, region, exam_year, track_label, rank_from, rank_to))
+        pl.student_shortlist(pool, region or _first_region(pool), exam_year, track_label, rank_from, rank_to))
 
 
 # --- cohorts ----------------------------------------------------------------
@@ -138,6 +130,11 @@ def band_position_split(spark: SparkSession, root: str) -> DataFrame:
     return c.band_position_split(_applicants(spark, root), _pool(spark, root))
 
 
+def admission_simulation(spark: SparkSession, root: str) -> DataFrame:
+    """Which programme each student gets if better-ranked students choose first."""
+    return simulate_admission(_applicants(spark, root), _pool(spark, root))
+
+
 def cohort_major_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per request and major among its matches: mean rank, count, and order by mean."""
     return c.cohort_major_summary(_applicants(spark, root), _pool(spark, root))
@@ -152,18 +149,15 @@ def applicant_validation(spark: SparkSession, root: str, out_dir: str | None = N
 
 
 def export_name(spark: SparkSession, root: str) -> DataFrame:
-    """A safe output file name for every request (year, track, name, student id)."""
+    """A safe output file name for every request (year, track, name, student and request id)."""
     a = _applicants(spark, root)
     return a.select("request_id", export_file_name(
-        "exam_year", request_track("track"), "student_name", "student_id").alias("file_name"))
+        "exam_year", request_track("track"), "student_name").alias("file_name"))
 
 
 def _shortlist_rows(applicants: DataFrame, pool: DataFrame) -> DataFrame:
     """Band matches with every export column and the request's file name."""
-    name = export_file_name("exam_year", request_track("track"), "student_name", "student_id")
-    # A student's requests of one year and track share a name, so each has its own folder.
-    req = applicants.withColumn("_file", F.concat(F.lit("request_id="), F.col("request_id").cast("string"),
-                                                  F.lit("/"), name))
+    req = applicants.withColumn("_file", export_file_name("exam_year", request_track("track"), "student_name"))
     pool_cols = [x for x in EXPORT_COLUMNS if x not in ("region", "exam_year", "prior_rank")]
     matches = c.band_matches(req, pool.withColumn("pool_track", F.col("track")),
                              request_cols=("request_id", "_file"),
@@ -179,8 +173,7 @@ def workbook_export(spark: SparkSession, root: str, out_dir: str | None = None)
                             EXPORT_COLUMNS, c.shortlist_order())
     path = replace_table(files, posixpath.join(out, "files"))
     return spark.read.parquet(path).select(
-        F.col("group_key").cast("bigint").alias("request_id"),
-        F.substring_index("file_name", "/", -1).alias("file_name"), "data_rows")
+        F.col("group_key").cast("bigint").alias("request_id"), "file_name", "data_rows")
 
 
 def html_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

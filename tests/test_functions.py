@@ -86,12 +86,13 @@ def test_city_label_and_tiers(spark):
 
 def test_export_file_name(spark):
     # Made-up names with characters a file system rejects.
-    rows = [(2024, "physics", " 林小雨 ", 7), (2023, None, "a/b\\c:d*e?f\"g<h>i|j\x07k", 8),
-            (2022, "history", None, 9), (2024, "physics", "李 四", 10)]
-    df = spark.createDataFrame(rows, "exam_year int, track string, student_name string, student_id long")
+    rows = [(2024, "physics", " 林小雨 ", 7, 1), (2023, None, "a/b\\c:d*e?f\"g<h>i|j\x07k", 8, 2),
+            (2022, "history", None, 9, 3), (2024, "physics", "李 四", 10, 4), (2024, "physics", "李 四", 10, 5)]
+    df = spark.createDataFrame(rows, "exam_year int, track string, student_name string, student_id long, request_id long")
     got = [r[0] for r in df.select(export_file_name()).collect()]
-    assert got == ["志愿2024-physics-林小雨-7.xlsx", "志愿2023-invalid-abcdefghijk-8.xlsx",
-                   "志愿2022-history--9.xlsx", "志愿2024-physics-李 四-10.xlsx"]
+    assert got == ["志愿2024-physics-林小雨-7-1.xlsx", "志愿2023-invalid-abcdefghijk-8-2.xlsx",
+                   "志愿2022-history--9-3.xlsx", "志愿2024-physics-李 四-10-4.xlsx",
+                   "志愿2024-physics-李 四-10-5.xlsx"]
 
 
 def test_html_escape(spark):

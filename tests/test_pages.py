@@ -139,3 +139,16 @@ def test_oversized_count_fails_only_its_page(spark):
                                   "page_id long, url string, region string, exam_year int, fetched_at timestamp, body binary")
     assert [(r.page_id, r.reason) for r in page_quarantine(pages).collect()] == [(1, "count")]
     assert [tuple(r)[4:] for r in score_table_extract(pages).collect()] == [(600, 2, 3, 0, 4)]
+
+
+def test_rows_that_a_page_repeats_are_reconciled_once(spark):
+    """A made-up page: its row for 600 stands there twice, and a second row for 590 has other counts."""
+    cells = [("700及以上", 1, 1, 1, 1), (600, 5, 6, 2, 3), (600, 5, 6, 2, 3), (590, 4, 10, 1, 4), (590, 3, 13, 1, 5), (580, 7, 20, 0, 5)]
+    body = "".join(f"<tr>{''.join(f'<td>{c}</td>' for c in row)}</tr>" for row in cells)
+    pages = spark.createDataFrame([(1, "u", "r", 2024, None, bytearray(_summary(body)))],
+                                  "page_id long, url string, region string, exam_year int, fetched_at timestamp, body binary")
+    sheets = spark.createDataFrame([("r", 2024, "物理", 600, 5, 5), ("r", 2024, "物理", 590, 9, 14), ("r", 2024, "历史", 600, 4, 4),
+                                    ("r", 2024, "历史", 590, 2, 6)],
+                                   "region string, exam_year int, track string, score long, head_count long, cumulative long")
+    got = sorted(tuple(r)[3:] for r in sp.page_rank_reconcile(pages, sheets).collect())
+    assert got == [("history", 600, 2, 4), ("physics", 580, 7, 0), ("physics", 590, 7, 9)]

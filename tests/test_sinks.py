@@ -44,7 +44,7 @@ def test_workbook_export_writes_one_file_per_request(spark, small, tmp_path):
     files = shortlists.workbook_export(spark, small, out_dir=out).collect()
     assert len(files) == len({r.request_id for r in files}) == matched_requests(spark, small)
     for r in files:
-        assert (tmp_path / "export" / "workbooks" / f"request_id={r.request_id}" / r.file_name).is_file()
+        assert (tmp_path / "export" / "workbooks" / r.file_name).is_file()
     assert scan_workbooks(spark, f"{out}/workbooks").count() == sum(r.data_rows for r in files)
 
 
@@ -54,8 +54,8 @@ def matched_requests(spark, root):
 
 def test_html_report_writes_one_file_per_request(spark, small, tmp_path):
     reports = shortlists.html_report(spark, small, out_dir=str(tmp_path)).collect()
-    written = {p.parent.name: p.read_text() for p in (tmp_path / "reports").rglob("*.html")}
-    assert written == {f"request_id={r.request_id}": r.html for r in reports}
+    written = {int(p.stem.rsplit("-", 1)[1]): p.read_text() for p in (tmp_path / "reports").glob("*.html")}
+    assert written == {r.request_id: r.html for r in reports}
     assert len(reports) == matched_requests(spark, small)
 
 
@@ -118,9 +118,9 @@ def test_cohort_export_writes_a_workbook_and_a_report_per_request(spark, small,
     out = str(tmp_path / "cohort")
     rows = shortlists.cohort_shortlist_export(spark, small, out_dir=out).collect()
     per_request = Counter(r.request_id for r in rows)
-    books, reports = ({p.parent.name for p in (tmp_path / "cohort" / kind).rglob("*.*") if p.is_file()}
+    books, reports = (sorted(int(p.stem.rsplit("-", 1)[1]) for p in (tmp_path / "cohort" / kind).glob("志愿*"))
                       for kind in ("workbooks", "reports"))
-    assert books == reports == {f"request_id={r}" for r in per_request}
+    assert books == reports == sorted(per_request)
     # Positions run 1..n within each request.
     positions = {}
     for r in rows:
@@ -133,12 +133,12 @@ def test_cohort_export_writes_a_workbook_and_a_report_per_request(spark, small,
 def test_student_shortlist_with_parameters(spark, small, tmp_path):
     out = str(tmp_path / "one")
     rows = shortlists.student_shortlist(spark, small, region="澄岚省", exam_year=2023, track_label=" 物理 ",
-                                        rank_from=1, rank_to=10**7, student_name="林小雨", student_id=3,
+                                        rank_from=1, rank_to=10**7, student_name="林小雨",
                                         out_dir=out).collect()
     assert [r.list_position for r in rows] == list(range(1, len(rows) + 1))
     keys = [((r.major_name is None, r.major_name or ""), r.prior_rank, r.pool_row_id) for r in rows]
     assert keys == sorted(keys)
-    assert {p.name for p in (tmp_path / "one" / "workbooks").iterdir()} == {"志愿2023-physics-林小雨-3.xlsx"}
+    assert {p.name for p in (tmp_path / "one" / "workbooks").iterdir()} == {"志愿2023-physics-林小雨.xlsx"}
     assert scan_workbooks(spark, str(tmp_path / "one" / "workbooks")).count() == len(rows)
     with pytest.raises(ValueError):
         shortlists.student_shortlist(spark, small, region="澄岚省", exam_year=2023, track_label="综合")
