@@ -8,17 +8,23 @@ code holds a tenth of all plan lines, which skew splitting absorbs.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitflow.functions.labels import fee_label
-from admitflow.functions.text import strip_brackets
+from admitflow.functions.text import strip_brackets, trim_ws
 from admitflow.functions.tracks import plan_tracks, sheet_track
 
 # Open places (非定向) in the undergraduate batch (本科批), matched exactly.
 OPEN_PLACES = "非定向"
 UNDERGRADUATE_BATCH = "本科批"
 
+# Second subjects, of which a student takes two, and how a plan line names what it asks for.
+SECOND_SUBJECTS = ("化学", "生物", "思想政治", "地理")
+NO_CONDITION, ALL_OF, ANY_OF = "不限", "和", "或"
+
 PREPARED_COLUMNS = (
     "plan_row_id", "track", "region", "exam_year", "school_code", "school_name", "major_code",
     "major_name", "note", "elective", "seats", "fee_label", "province", "city", "tier",
@@ -216,6 +222,41 @@ def plan_line_duplicates(plans: DataFrame) -> DataFrame:
             .select("plan_row_id", "source_file", "row_no", "repeated_row_id"))
 
 
+def subject_mask(parts) -> F.Column:
+    """The subjects in an array as bits; null if any part is not a second subject."""
+    bit = F.create_map(*[F.lit(x) for i, s in enumerate(SECOND_SUBJECTS) for x in (s, 1 << i)])
+    return F.aggregate(parts, F.lit(0), lambda mask, part: mask.bitwiseOR(F.try_element_at(bit, part)))
+
+
+def elective_coverage(plans: DataFrame) -> DataFrame:
+    """Lines and seats of the prepared plan open to each pair of second subjects.
+
+    Per region, year, track and pair. A line may ask for nothing (不限), for one
+    subject, for several together (和) or for any of several (或); lines with a
+    missing or other condition are open to nobody but count in the total, of
+    which ``open_share`` is a part. Conditions become bit masks, so one pass
+    tests every line against all pairs.
+    """
+    asked = trim_ws("elective")
+    together, either = (subject_mask(F.split(asked, joint)) for joint in (ALL_OF, ANY_OF))
+    rows = split_tracks(eligible_plans(plans)).select(
+        "region", "exam_year", "track", F.coalesce("seats", F.lit(0)).alias("seats"),
+        (asked == NO_CONDITION).alias("free"), together.alias("together"), either.alias("either"))
+
+    counts, pairs = [], []
+    for i, (a, b) in enumerate(combinations(range(len(SECOND_SUBJECTS)), 2)):
+        pair = 1 << a | 1 << b
+        is_open = (F.col("free") | (F.col("together").bitwiseOR(F.lit(pair)) == pair)
+                   | (F.col("either").bitwiseAND(F.lit(pair)) != 0))
+        counts += [F.count_if(is_open).alias(f"lines{i}"),
+                   F.sum(F.when(is_open, F.col("seats")).otherwise(0)).alias(f"seats{i}")]
+        pairs.append(F.struct(F.lit(SECOND_SUBJECTS[a]).alias("subject_a"), F.lit(SECOND_SUBJECTS[b]).alias("subject_b"),
+                              F.col(f"lines{i}").alias("open_lines"), F.col(f"seats{i}").alias("open_seats")))
+    return (rows.groupBy("region", "exam_year", "track").agg(F.count(F.lit(1)).alias("lines"), *counts)
+            .select("region", "exam_year", "track", "lines", F.explode(F.array(*pairs)).alias("pair"))
+            .select("region", "exam_year", "track", "pair.*", (F.col("pair.open_lines") / F.col("lines")).alias("open_share")))
+
+
 def school_seat_shares(plans: DataFrame) -> DataFrame:
     """Seats per region, year, track and school code, and their share of all schools' seats there.
 

@@ -253,6 +253,11 @@ def plan_line_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return p.plan_line_duplicates(read_table(spark, root, "plan_rows"))
 
 
+def elective_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the prepared plan each pair of second subjects opens."""
+    return p.elective_coverage(read_table(spark, root, "plan_rows"))
+
+
 def school_seat_shares(spark: SparkSession, root: str) -> DataFrame:
     """Each school's share of the open undergraduate places per region, year and track."""
     return p.school_seat_shares(read_table(spark, root, "plan_rows"))

@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admitflow.operators import forecast as fc
 from admitflow.operators import score_pages as sp
 from admitflow.operators import sheets as sh
 from admitflow.schemas import read_table
@@ -65,6 +66,17 @@ def applicant_percentile(spark: SparkSession, root: str) -> DataFrame:
     return sh.applicant_percentile(read_table(spark, root, "applicants"), _sheets(spark, root))
 
 
+def cutoff_rank_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each programme's expected cutoff rank for every exam year, from its earlier years alone."""
+    found = fc.forecast_cutoff_ranks(read_table(spark, root, "cutoff_rows"), _sheets(spark, root))
+    return found.select(*fc.PROGRAMME, "exam_year", "forecast_rank", "actual_rank")
+
+
+def cutoff_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far forecasts of past years were off, against carrying the latest rank forward."""
+    return fc.forecast_backtest(fc.forecast_cutoff_ranks(read_table(spark, root, "cutoff_rows"), _sheets(spark, root)))
+
+
 def cutoff_trend(spark: SparkSession, root: str) -> DataFrame:
     """Each programme's lowest cutoff score and its rank against the year before."""
     return sh.cutoff_trend(read_table(spark, root, "cutoff_rows"), _sheets(spark, root))
