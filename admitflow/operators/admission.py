@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitflow.operators.cohort import MATCH_KEYS, keyed_requests, latest_requests, ranked_pool
+from admitflow.operators.rank_ranges import RANGE_ROWS, range_ends, range_of
 from admitflow.session import ship_package
 from admitflow.sinks.tables import stored_once
 
-RANGE_ROWS = 50_000
 PLACE = (*MATCH_KEYS, "place")
 TAKEN = "student_id long, pool_row_id long, prior_rank double"
 
@@ -55,22 +55,6 @@ def seat_students(students: pd.DataFrame, programmes: pd.DataFrame) -> pd.DataFr
     return pd.DataFrame({"student_id": seated, "pool_row_id": ids[places], "prior_rank": ranks[places]})
 
 
-def _range_ends(requests: DataFrame, programmes: DataFrame, range_rows: int) -> tuple[DataFrame, int]:
-    """The upper ends of the ranges of every region, year and track, and the most ranges any has."""
-    ranks = programmes.select(*MATCH_KEYS, F.col("prior_rank").alias("rank")).unionByName(
-        requests.select(*MATCH_KEYS, F.explode(F.expr("array(double(best_rank), double(worst_rank))")).alias("rank")))
-    most = ranks.groupBy(*MATCH_KEYS).count().agg(F.max("count")).first()[0] or 0
-    ranges = max(1, -(-most // range_rows))
-    if ranges == 1:
-        ends = F.array().cast("array<double>")
-    else:
-        # Groups with fewer rows take only every so many of the ends.
-        step = F.floor(F.lit(ranges) / F.ceil(F.count(F.lit(1)) / range_rows))
-        every = F.percentile_approx("rank", [i / ranges for i in range(1, ranges)], 100 * ranges)
-        ends = F.array_distinct(F.filter(every, lambda end, i: (i + 1) % step == 0))
-    return ranks.groupBy(*MATCH_KEYS).agg(ends.alias("ends")), ranges
-
-
 def simulate_admission(applicants: DataFrame, pool: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """One row per student: student_id, request_id, pool_row_id, prior_rank.
 
@@ -88,16 +72,14 @@ def simulate_admission(applicants: DataFrame, pool: DataFrame, range_rows: int =
         .select(*MATCH_KEYS, "student_id", "request_id", "student_rank", "best_rank", "worst_rank"), "admission-requests")
     programmes = (ranked_pool(pool).where(F.col("track_key").isNotNull() & F.col("prior_rank").isNotNull() & (F.col("seats") > 0))
                   .select(*MATCH_KEYS, "pool_row_id", "prior_rank", "seats"))
-    ends, ranges = _range_ends(requests, programmes, range_rows)
+    ranks = programmes.select(*MATCH_KEYS, F.col("prior_rank").alias("rank")).unionByName(
+        requests.select(*MATCH_KEYS, F.explode(F.expr("array(double(best_rank), double(worst_rank))")).alias("rank")))
+    ends, ranges = range_ends(ranks, MATCH_KEYS, range_rows)
     ends = stored_once(ends, "admission-ranges")
-
-    def place_of(rank: str) -> F.Column:
-        return F.size(F.filter("ends", lambda end: end < F.col(rank)))
-
-    programmes = stored_once(programmes.join(ends, list(MATCH_KEYS)).withColumn("place", place_of("prior_rank"))
+    programmes = stored_once(programmes.join(ends, list(MATCH_KEYS)).withColumn("place", range_of("prior_rank"))
                              .drop("ends"), "admission-programmes")
     moving = (requests.join(ends, list(MATCH_KEYS))
-              .withColumns({"place": place_of("best_rank"), "first": place_of("best_rank"), "last": place_of("worst_rank")})
+              .withColumns({"place": range_of("best_rank"), "first": range_of("best_rank"), "last": range_of("worst_rank")})
               .drop("ends"))
     most_seats = programmes.groupBy(*PLACE).agg(F.sum("seats").alias("s")).agg(F.max("s")).first()[0] or 0
     seated = None

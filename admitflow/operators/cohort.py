@@ -81,18 +81,6 @@ def latest_request_shortlist(applicants: DataFrame, pool: DataFrame) -> DataFram
             .select("student_id", "request_id", "pool_row_id", "prior_rank"))
 
 
-def applicant_band_counts(applicants: DataFrame, pool: DataFrame) -> DataFrame:
-    """Per request: matching pool rows (repeats counted) and distinct school codes."""
-    counts = (band_matches(applicants, pool, pool_cols=("school_code",))
-              .groupBy("request_id")
-              .agg(F.count(F.lit(1)).alias("programmes"),
-                   F.count_distinct("school_code").alias("schools")))
-    return (applicants.select("request_id").join(counts, "request_id", "left")
-            .select("request_id",
-                    F.coalesce("programmes", F.lit(0)).cast("bigint").alias("programmes"),
-                    F.coalesce("schools", F.lit(0)).cast("bigint").alias("schools")))
-
-
 def band_demand(applicants: DataFrame, pool: DataFrame) -> DataFrame:
     """Per pool row: how many students' latest bands contain its rank.
 
@@ -141,21 +129,3 @@ def cohort_major_summary(applicants: DataFrame, pool: DataFrame) -> DataFrame:
     matches = band_matches(applicants, pool, pool_cols=("major_name",))
     return (major_means(matches, by=("request_id",))
             .select("request_id", "major_name", "avg_rank", "programmes", "major_order"))
-
-
-def band_position_split(applicants: DataFrame, pool: DataFrame) -> DataFrame:
-    """Per request: band matches that are a reach and those that are safe.
-
-    A match is a reach when its last-year cutoff rank is better (smaller) than
-    the student's own rank, safe otherwise. Requests without matches get 0 and
-    0; a request without an own rank gets nulls.
-    """
-    matches = band_matches(applicants, pool, request_cols=("request_id", "student_rank"), pool_cols=())
-    counts = (matches.groupBy("request_id")
-              .agg(F.count(F.when(F.col("prior_rank") < F.col("student_rank"), 1)).alias("reach"),
-                   F.count(F.when(F.col("prior_rank") >= F.col("student_rank"), 1)).alias("safety")))
-    own = F.col("student_rank").isNotNull()
-    return (applicants.select("request_id", "student_rank").join(counts, "request_id", "left")
-            .select("request_id",
-                    F.when(own, F.coalesce("reach", F.lit(0))).cast("bigint").alias("reach"),
-                    F.when(own, F.coalesce("safety", F.lit(0))).cast("bigint").alias("safety")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from admitflow.functions.labels import export_file_name
 from admitflow.functions.tracks import request_track, validate_track
+from admitflow.operators import band_counts as bc
 from admitflow.operators import cohort as c
 from admitflow.operators import pool as pl
 from admitflow.operators.admission import simulate_admission
@@ -117,7 +118,7 @@ def latest_request_shortlist(spark: SparkSession, root: str) -> DataFrame:
 
 def applicant_band_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per request: programmes and distinct schools inside its band."""
-    return c.applicant_band_counts(_applicants(spark, root), _pool(spark, root))
+    return bc.applicant_band_counts(_applicants(spark, root), _pool(spark, root))
 
 
 def band_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +128,7 @@ def band_demand(spark: SparkSession, root: str) -> DataFrame:
 
 def band_position_split(spark: SparkSession, root: str) -> DataFrame:
     """Per request: band matches better than the student's own rank (reach) and the rest (safety)."""
-    return c.band_position_split(_applicants(spark, root), _pool(spark, root))
+    return bc.band_position_split(_applicants(spark, root), _pool(spark, root))
 
 
 def admission_simulation(spark: SparkSession, root: str) -> DataFrame:

@@ -131,3 +131,24 @@ def test_outlying_bands_and_points_match_brute_force(spark, width):
                     spark.createDataFrame(bands, "k int, lo long, hi long"), ["k"], "v", "lo", "hi", width)
     want = [(k, v, lo, hi) for k, v in points for b, lo, hi in bands if k == b and lo <= v <= hi]
     assert sorted(map(tuple, got.select("k", "v", "lo", "hi").collect())) == sorted(want)
+
+
+@given(values=st.lists(st.integers(-3, 12), max_size=40), queries=st.lists(st.tuples(st.integers(0, 40), st.integers(-5, 14)), max_size=20))
+def test_values_below_a_limit_among_the_first(values, queries):
+    import numpy as np
+
+    from admitflow.operators.band_counts import below_both
+
+    first = np.array([min(n, len(values)) for n, _ in queries], np.int64)
+    limit = np.array([v for _, v in queries], np.float64)
+    got = below_both(np.array(values, np.float64), first, limit)
+    assert got.tolist() == [sum(v < at for v in values[:n]) for n, at in zip(first, limit)]
+
+
+def test_band_counts_over_many_short_ranges(spark, small):
+    from admitflow.operators.band_counts import count_in_bands
+    from admitflow.schemas import read_table
+
+    applicants, pool = (read_table(spark, small, t) for t in ("applicants", "pool_rows"))
+    once, split = ({tuple(r) for r in count_in_bands(applicants, pool, *limits).collect()} for limits in ((), (40, 7)))
+    assert once == split and max(r[3] for r in once) > 5
