@@ -29,7 +29,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes, and when."""
     return (mixing.plan_mix(table(spark, root, "documents"), carry=("doc_id",))
             .select("doc.doc_id", "size", "source_size", "target", "taken", "positions")
-            .sort(F.get("positions", F.lit(0)).asc_nulls_last()))
+            # The id spreads documents without a position over all tasks.
+            .sort(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
