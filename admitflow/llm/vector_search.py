@@ -5,10 +5,18 @@ vectors along Hilbert curves. Spark cuts every ordering into key ranges of
 about two thousand vectors. A query visits the ranges around its own key on all
 curves; the best candidates of all ranges merge and are ranked by their exact
 distance. Equal vectors travel once, with the few smallest ids that can matter.
+
+How wide these windows must be depends on the data. A few dozen queries are
+compared with every vector first, and the narrowest window that finds the asked
+share of their true neighbours serves all queries. Where vectors have so little
+structure that such windows would cost more than comparing with every vector
+once, queries visit all ranges of one curve, and results are exact.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -17,12 +25,13 @@ from pyspark.sql import functions as F
 from admitflow.llm.common import stored
 from admitflow.session import ship_package
 
-CURVES = 8
+CURVES = 4
 AXES, AXIS_BITS = 8, 7
 RANGE_ROWS = 2048
-# The part of a curve a query looks at, in all. Vectors without structure need
-# this much for nine in ten true neighbours; clustered ones do with far less.
-SHARE = 0.12
+RECALL = 0.95                 # share of true neighbours that windows are made wide enough for
+SAMPLE_QUERIES = 64           # queries whose true neighbours set the width
+VISITORS = 4096               # queries compared with one range in one task
+BLOCK = 512                   # queries in one matrix of distances
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -68,8 +77,64 @@ def _usable(vector: str) -> F.Column:
     return F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0)
 
 
+def compare(candidates: pd.DataFrame, visitors: pd.DataFrame, k: int) -> pd.DataFrame:
+    """query, vec_id and score of the ``k`` + 1 nearest candidates of each visitor, ties by id.
+
+    ``candidates``: ids (those of one vector) and vector; ``visitors``: query and
+    asked, its vector. Matrix products choose the candidates, whose distance is then exact.
+    """
+    found = [pd.DataFrame({"query": [], "ids": [], "score": []})]
+    lengths, asked_lengths = candidates["vector"].map(len), visitors["asked"].map(len)
+    for length in set(lengths) & set(asked_lengths):
+        ids = candidates["ids"][lengths == length].to_numpy()
+        others = np.stack(candidates["vector"][lengths == length]).astype(np.float64)
+        asked = visitors[asked_lengths == length]
+        squares, last = (others ** 2).sum(axis=1), min(k, len(others) - 1)
+        for start in range(0, len(asked), BLOCK):
+            block = asked.iloc[start:start + BLOCK]
+            mine = np.stack(block["asked"]).astype(np.float64)
+            own = (mine ** 2).sum(axis=1)[:, None]
+            near = own + squares - 2 * mine @ others.T
+            # All ties at the last place stay, so the smallest ids can win them; the slack covers rounding.
+            limit = np.partition(near, last, axis=1)[:, last, None]
+            row, col = np.nonzero(near <= limit + 1e-12 * (own + squares.max()))
+            score = np.sqrt(((others[col] - mine[row]) ** 2).sum(axis=1))
+            found.append(pd.DataFrame({"query": block["query"].to_numpy()[row], "ids": ids[col], "score": score}))
+    best = pd.concat(found[1:] or found).explode("ids").rename(columns={"ids": "vec_id"})
+    best = best.astype({"query": "int64", "vec_id": "int64", "score": "float64"})
+    return best.sort_values(["query", "score", "vec_id"]).groupby("query").head(k + 1)[["query", "vec_id", "score"]]
+
+
+def window_reach(placed: DataFrame, k: int, recall: float) -> int:
+    """Ranges to either side of its own that a query must visit on all curves to find ``recall`` of its neighbours.
+
+    Measured on at most ``SAMPLE_QUERIES`` queries against every vector.
+    """
+    once = placed.where("curve = 0")
+    sample = (once.where("query IS NOT NULL").select("query", F.col("vector").alias("asked"))
+              .orderBy(F.xxhash64("query"), "query").limit(SAMPLE_QUERIES).toPandas())
+    if sample.empty:
+        return 0
+
+    def nearest(frames):
+        for frame in frames:
+            yield compare(frame, sample, k)
+
+    order = Window.partitionBy("query").orderBy("score", "vec_id")
+    # Equal vectors share every range, so they say nothing about the width.
+    true = (once.select("ids", "vector").mapInPandas(nearest, "query long, vec_id long, score double")
+            .where("score > 0").withColumn("n", F.row_number().over(order)).where(F.col("n") <= k))
+    asked = (placed.where(F.col("query").isin(sample["query"].tolist()))
+             .select("query", "curve", F.col("range").alias("own")))
+    away = (placed.select(F.get("ids", F.lit(0)).alias("vec_id"), "curve", "range").join(F.broadcast(true), "vec_id")
+            .join(F.broadcast(asked), ["query", "curve"]).groupBy("query", "vec_id")
+            .agg(F.min(F.abs(F.col("range") - F.col("own"))).alias("away")))
+    needed = sorted(row["away"] for row in away.select("away").collect())
+    return needed[math.ceil(recall * len(needed)) - 1] if needed else 0
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 10, curves: int = CURVES,
-                       share: float = SHARE, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+                       recall: float = RECALL, range_rows: int = RANGE_ROWS, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """query_id, rank (from 1), vec_id and score: each query's ``k`` nearest found.
 
     Score is the Euclidean distance in double precision; ties go to the smaller
@@ -78,6 +143,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 10, curv
     components take no part, nor do null ids; repeated rows count once, and
     vectors compare only with those of their length. Fewer than ``k`` rows come
     back only if a length has no more vectors, or none in the visited ranges.
+    An empty table gives an empty result. ``recall`` is the share of true
+    neighbours to aim at, and ``range_rows`` the vectors in one key range.
     """
     ship_package(vectors.sparkSession)
     rows = stored(vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"),
@@ -103,34 +170,33 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 10, curv
                 found[i] = keys
         return pd.Series(found)
 
-    per_curve = max(1, round(distinct.count() / RANGE_ROWS))
+    per_curve = max(1, round(distinct.count() / range_rows))
     placed = stored(distinct.join(scales, "dim")
                     .select("ids", "query", "vector", "dim", F.posexplode(keys_of("vector", "scale")).alias("curve", "key"))
                     .repartitionByRange(per_curve * curves, "dim", "curve", "key", F.xxhash64("vector"))
-                    .select("ids", "query", "vector", F.spark_partition_id().alias("range")), "curves")
-    reach = max(1, round(share * per_curve / 2))
-    visits = placed.where(F.col("query").isNotNull()).select(
-        "query", "vector", F.explode(F.sequence(F.col("range") - reach, F.col("range") + reach)).alias("range"))
+                    .select("ids", "query", "vector", "dim", "curve", F.spark_partition_id().alias("range")), "curves")
+    reach = window_reach(placed, k, recall) if per_curve > curves else per_curve
+    visitors = placed.where(F.col("query").isNotNull()).withColumnRenamed("vector", "asked")
+    if curves * (2 * reach + 1) < per_curve:
+        around = F.sequence(F.col("range") - reach, F.col("range") + reach)
+        visits = visitors.select("query", "asked", F.explode(around).alias("range"))
+        most = range_rows * (2 * reach + 1)
+    else:
+        placed, visitors = placed.where("curve = 0"), visitors.where("curve = 0")
+        visits = (visitors.select("query", "asked", "dim").join(placed.select("dim", "range").distinct(), "dim")
+                  .drop("dim"))
+        most = visitors.count()
+    # A range with many visitors is copied, and each copy meets a part of them.
+    parts = math.ceil(max(1, most) / VISITORS)
+    visits = visits.withColumn("part", F.pmod(F.xxhash64("query"), F.lit(parts)))
+    copies = placed.select("ids", "vector", "range", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>"))
+                           .alias("part"))
 
     def rank(candidates: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
         # The range where one curve ends and the next begins may hold both copies of a vector.
-        candidates = candidates[~candidates["ids"].str[0].duplicated()]
-        visitors = visitors.drop_duplicates("query")
-        found = []
-        by_length = {n: np.flatnonzero(candidates["vector"].map(len) == n) for n in set(visitors["vector"].map(len))}
-        stacked = {n: np.stack(candidates["vector"].iloc[at]).astype(np.float64) for n, at in by_length.items() if len(at)}
-        for query, vector in zip(visitors["query"], visitors["vector"]):
-            if (others := stacked.get(len(vector))) is None:
-                continue
-            distance = np.sqrt(((others - vector.astype(np.float64)) ** 2).sum(axis=1))
-            # All ties at the last place stay, so the smallest ids can win them.
-            last = np.partition(distance, min(k, len(distance) - 1))[min(k, len(distance) - 1)]
-            for i in np.flatnonzero(distance <= last):
-                found += [(query, vec_id, distance[i]) for vec_id in candidates["ids"].iloc[by_length[len(vector)][i]]]
-        best = pd.DataFrame(found, columns=["query", "vec_id", "score"]).sort_values(["query", "score", "vec_id"])
-        return best.groupby("query").head(k + 1)
-
-    near = (placed.select("ids", "vector", "range").groupBy("range").cogroup(visits.groupBy("range"))
+        return compare(candidates[~candidates["ids"].str[0].duplicated()], visitors.drop_duplicates("query"), k)
+
+    near = (copies.groupBy("range", "part").cogroup(visits.groupBy("range", "part"))
             .applyInPandas(rank, "query long, vec_id long, score double").distinct())
     order = Window.partitionBy("query").orderBy("score", "vec_id")
     merged = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1).drop("n")

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +119,23 @@ def test_vector_search_recall(spark, data_root):
     assert all(got[pair] == pytest.approx(want[pair], abs=1e-12) for pair in found)
 
 
+def test_vector_search_skips_most_clustered_vectors(spark, monkeypatch):
+    """On clusters, narrow windows find the neighbours; each query meets few of the vectors."""
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(300, 16))
+    made = (centres[rng.integers(300, size=24_000)] + 0.05 * rng.normal(size=(24_000, 16))).astype(np.float32)
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(made)), "embedding": list(made)}))
+    reaches = []
+    measured = vector_search.window_reach
+    monkeypatch.setattr(vector_search, "window_reach", lambda *a: reaches.append(measured(*a)) or reaches[-1])
+    got = vector_search.nearest_neighbours(frame, F.col("vec_id") % 100 == 0, range_rows=200).collect()
+    rows = made.astype(float)
+    want = {(q, i) for q in range(0, len(rows), 100)
+            for i in np.argsort(((rows - rows[q]) ** 2).sum(axis=1), kind="stable")[1:11]}
+    assert len(want & {(r["query_id"], r["vec_id"]) for r in got}) >= 0.9 * len(want)
+    assert vector_search.CURVES * (2 * reaches[0] + 1) <= 0.5 * len(made) / 200
+
+
 def test_vector_search_on_odd_rows(spark):
     nan = float("nan")
     rows = [(i, [1.0, 2.0]) for i in range(30)] + [(100, [1.0, 2.5]), (100, [1.0, 2.5]), (101, None), (102, [0.0, 0.0]),
