@@ -1,9 +1,11 @@
 """URL verdicts from rules and from path templates learned per host.
 
-Rules decide the urls they fit. Those urls also label the rest: per host, paths
-form a tree of templates whose variable segments become wildcards; sibling
-branches with statistically similar labels merge; and a template is rejected if
-its smoothed share of blocked urls is high. Only DataFrame functions are used.
+Rules decide the urls they fit. Those urls, and urls that hold a word of unwanted
+sites, label the rest: per host, paths form a tree of templates whose variable
+segments become wildcards; sibling branches with statistically similar labels
+merge; and a template is rejected if its smoothed share of blocked urls is high.
+A template with few labels leans on its host: on how many of all the host's urls
+hold such a word. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -20,8 +22,11 @@ WILDCARD = "*"
 VARIABLE = r"^([0-9][0-9_.-]*|[0-9a-fA-F-]{8,})(\.[A-Za-z]{1,5})?$"
 BRANCH_SHARE = 0.02           # a literal segment stands for at least this share of its host's urls
 SIMILAR = 1.96                # branches merge unless their blocked shares differ by more deviations
-PRIOR_URLS = 10.0             # weight of the overall blocked share in a template's purity
+PRIOR_URLS = 5.0              # weight of the host's share in a template's purity, and of one half in the host's
 REJECT_FROM = 0.9
+# Whole words in a host or path that mark gambling, drug, adult and advertising sites.
+UNWANTED = ("ads", "adserver", "adult", "betting", "casino", "cialis", "escort", "escorts", "gambling", "jackpot",
+            "pills", "poker", "porn", "porno", "sex", "slots", "viagra", "xxx")
 
 
 @dataclass(frozen=True)
@@ -65,8 +70,8 @@ def fitting_rule(rules) -> F.Column:
 def path_templates(judged: DataFrame) -> DataFrame:
     """host, shape and the template it belongs to, with the template's purity.
 
-    ``judged``: host, shape (path segments with variable ones as wildcards),
-    urls, labelled and blocked counts. One row per host and shape, so all steps
+    ``judged``: host, shape (path segments with variable ones as wildcards), and
+    counts of urls: all, labelled, blocked, and flagged for a word. One row per host and shape, so all steps
     work on counts, however many urls share a host.
     """
     nodes = judged.select("host", F.posexplode("shape").alias("depth", "segment"), "urls")
@@ -95,9 +100,10 @@ def path_templates(judged: DataFrame) -> DataFrame:
         "merged", F.when(F.when(F.col("labelled") > 0, similar).otherwise(False), F.col("parent"))
         .otherwise(F.col("template")))
     totals = merged.groupBy("host", "merged").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"))
-    prior = judged.agg(F.coalesce(F.try_divide(F.sum("blocked"), F.sum("labelled")), F.lit(0.0))).first()[0]
-    purity = (F.col("b") + PRIOR_URLS * prior) / (F.col("l") + PRIOR_URLS)
-    rated = totals.select("host", "merged", purity.alias("purity"))
+    flagged = (F.sum("flagged") + PRIOR_URLS / 2) / (F.sum("urls") + PRIOR_URLS)
+    purity = (F.col("b") + PRIOR_URLS * F.col("host_share")) / (F.col("l") + PRIOR_URLS)
+    rated = (totals.join(judged.groupBy("host").agg(flagged.alias("host_share")), "host")
+             .select("host", "merged", purity.alias("purity")))
     return (general.select("host", "shape", "template")
             .join(merged.select("host", "template", "merged"), ["host", "template"])
             .join(rated, ["host", "merged"])
@@ -109,17 +115,21 @@ def judge_urls(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col:
 
     The longest fitting rule decides; without one, the url's template does. Null
     urls and urls without ``://`` have an empty host and path and share one
-    template. Repeated rows are each judged.
+    template. Repeated rows are each judged. Without any label, a url is allowed.
+    An empty table gives an empty result, and other columns of ``pages`` are not read.
     """
     host, path = split_url(F.col("url"))
     segments = F.filter(F.split(F.col("path"), "/"), lambda s: s != "")
     parts = (pages.select(F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"))
              .withColumn("host", host).withColumn("path", path)
              .withColumn("found", fitting_rule(rules))
+             .withColumn("flagged", F.arrays_overlap(F.split(F.lower(F.concat_ws("/", "host", "path")), "[^a-z]+"),
+                                                     F.array(*map(F.lit, UNWANTED))))
              .withColumn("shape", F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), WILDCARD).otherwise(s))))
     judged = stored(parts.groupBy("host", "shape").agg(
-        F.count(F.lit(1)).alias("urls"), F.count("found").alias("labelled"),
-        F.count_if(F.col("found.verdict") == "block").alias("blocked")), "url-shapes")
+        F.count(F.lit(1)).alias("urls"), F.count_if("flagged").alias("flagged"),
+        F.count_if(F.col("found").isNotNull() | F.col("flagged")).alias("labelled"),
+        F.count_if(F.coalesce(F.col("found.verdict") == "block", "flagged")).alias("blocked")), "url-shapes")
     by_template = F.when(F.col("purity") >= REJECT_FROM, "block").otherwise("allow")
     return (parts.join(stored(path_templates(judged), "url-templates"), ["host", "shape"])
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),

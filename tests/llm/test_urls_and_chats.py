@@ -1,7 +1,12 @@
 """URL verdicts and chat formatting."""
 
 import hashlib
+import math
+import os
+import re
+from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -49,6 +54,64 @@ def test_templates_learn_from_ruled_urls(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
+def plain_templates(urls):
+    """(host, path) to its template and purity, one host after the other, in plain Python."""
+    hosts = {}
+    for url in urls:
+        host, path, rule, verdict = plain_verdict(url)
+        flagged = bool(set(re.split("[^a-z]+", f"{host}/{path}".lower())) & set(url_filter.UNWANTED))
+        shape = tuple("*" if re.search(url_filter.VARIABLE, s) else s for s in path.split("/") if s)
+        hosts.setdefault(host, []).append((path, shape, flagged, bool(rule) or flagged, verdict == "block" if rule else flagged))
+    found = {}
+    for host, rows in hosts.items():
+        levels = Counter(i for _, shape, *_ in rows for i in range(len(shape)))
+        support = Counter(pair for _, shape, *_ in rows for pair in enumerate(shape))
+        template = {shape: tuple(s if support[i, s] >= url_filter.BRANCH_SHARE * levels[i] else "*"
+                                 for i, s in enumerate(shape)) for _, shape, *_ in rows}
+
+        def parent(branch):
+            last = max((i for i, s in enumerate(branch) if s != "*"), default=-1)
+            return tuple("*" if i == last else s for i, s in enumerate(branch))
+
+        def counted(key):
+            labelled, blocked = Counter(), Counter()
+            for _, shape, _, is_labelled, is_blocked in rows:
+                labelled[key(template[shape])] += is_labelled
+                blocked[key(template[shape])] += is_blocked
+            return labelled, blocked
+
+        own, pooled = counted(lambda b: b), counted(parent)
+
+        def merged(branch):
+            n, above = own[0][branch], parent(branch)
+            if not n:
+                return branch
+            share = pooled[1][above] / pooled[0][above]
+            deviation = math.sqrt(max(share * (1 - share), 0.01) / n)
+            return above if abs(own[1][branch] / n - share) <= url_filter.SIMILAR * deviation else branch
+
+        labelled, blocked = counted(merged)
+        weight = url_filter.PRIOR_URLS
+        host_share = (sum(r[2] for r in rows) + weight / 2) / (len(rows) + weight)
+        for path, shape, *_ in rows:
+            last = merged(template[shape])
+            found[host, path] = ("/" + "/".join(last), (blocked[last] + weight * host_share) / (labelled[last] + weight))
+    return found
+
+
+def test_templates_match_a_plain_tree(spark, data_root):
+    pages = table(spark, os.path.join(data_root, "sf0.1"), "pages")
+    want = plain_templates([r["url"] for r in pages.select("url").collect()])
+    got = url_filter.judge_urls(pages).collect()
+    for r in got:
+        template, purity = want[r["host"], r["path"]]
+        assert r["template"] == template and r["purity"] == pytest.approx(purity)
+        if r["rule"] is None:
+            assert r["verdict"] == ("block" if purity >= url_filter.REJECT_FROM else "allow")
+    unruled = {(r["verdict"], "casino" in r["host"] or "pills" in r["host"]) for r in got if r["rule"] is None}
+    assert {("block", True), ("allow", False)} <= unruled and ("allow", True) not in unruled
+
+
 TEXTS = st.lists(st.sampled_from([*"<|\\>\nab", "<|im_end|>", "<|im_start|>", "é"]), max_size=12).map("".join)
 
 
