@@ -91,7 +91,7 @@ def plan_mix(docs: DataFrame, weights=WEIGHTS, schedules=SCHEDULES, most_passes:
     key = F.coalesce(F.concat(F.lit("s"), F.col("source").cast("string")), F.lit("n"))
     queue = F.xxhash64(F.lit("queue"), id_col)
     base = stored(docs.select(
-        F.struct(*[F.col(c) for c in (carry or docs.columns)]).alias("doc"), F.col(source_col).alias("source"),
+        F.struct(*(carry or "*")).alias("doc"), F.col(source_col).alias("source"),
         word_count(text_col).alias("size"), F.col(id_col).alias("order_id"), queue.alias("queue"))
         .withColumn("source_key", key).withColumn("stretch", F.shiftrightunsigned("queue", 52)), "mix")
     stretches = base.groupBy("source_key", "stretch").agg(F.first("source").alias("source"), F.sum("size").alias("words"))

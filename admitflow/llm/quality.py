@@ -128,7 +128,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def score_quality(docs: DataFrame, forest: Forest, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``quality`` from 0 to 1; null texts score like empty ones."""
+    """``docs`` with ``quality`` from 0 to 1; null texts score like empty ones.
+
+    Repeated rows score alike, and an empty table stays empty. A column of ``docs``
+    that is already named ``quality`` is replaced; select the others first to keep it.
+    """
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("double")

@@ -160,7 +160,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def score_toxicity(docs: DataFrame, model: tuple[dict[bytes, float], float], text_col: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity`` from 0 to 1. Null and empty texts score as a text without words."""
+    """``docs`` with ``toxicity`` from 0 to 1. Null and empty texts score as a text without words.
+
+    Repeated rows score alike, and an empty table stays empty. A column of ``docs``
+    that is already named ``toxicity`` is replaced; select the others first to keep it.
+    """
     weights, bias = model
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
