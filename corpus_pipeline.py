@@ -18,7 +18,9 @@ TOXIC_FROM = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
     model = toxicity.train(docs, table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).drop("toxicity")
+    # Documents travel as one column, so theirs may have any name.
+    scored = toxicity.score_toxicity(docs.select(F.struct("*").alias("doc"), "text"), model)
+    return scored.where(F.col("toxicity") < TOXIC_FROM).select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
