@@ -1,6 +1,7 @@
 """Publishing: tables replaced, SQL tables recreated, reports rendered exactly."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from admitflow.operators.reports import HTML_HEAD, HTML_TAIL, html_documents
 from admitflow.plans import catalog, shortlists
@@ -69,6 +70,26 @@ def test_long_group_goes_on_in_numbered_files(spark, tmp_path):
         f"x\r\ny{i}" for i in range(20))
 
 
+def test_many_tasks_write_one_long_group(spark, tmp_path):
+    """A group with most rows is cut into full sheets, in order across files, and no row is lost."""
+    rows = spark.range(3000).selectExpr("3000 - id AS n", "if(id % 10 = 0, concat('g', id % 70), 'hot') AS g", "'same' AS t")
+    files = export_workbooks(rows.repartition(7), str(tmp_path), "x", by=("g",), order=[F.col("n")], sheet_rows=101)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = files.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    hot = {r.file_name: r.data_rows for r in tasks if "hot" in r.file_name}
+    assert set(hot.values()) == {100} and len(hot) == 27
+    assert len({r.task for r in tasks if "hot" in r.file_name}) > 1
+    cells = scan_workbooks(spark, str(tmp_path)).select("path", "cells").collect()
+    assert sorted(int(r.cells[0]) for r in cells) == list(range(1, 3001))
+    wanted = sorted(3000 - i for i in range(3000) if i % 10)
+    for part in (1, 2, 27):
+        name = "x_hot.xlsx" if part == 1 else f"x_hot-{part}.xlsx"
+        assert [int(r.cells[0]) for r in cells if r.path.endswith(name)] == wanted[100 * part - 100:100 * part]
+
+
 def test_missing_listing_column_is_named(spark, small, tmp_path):
     listings = spark.read.parquet(f"{small}/school_listings.parquet")
     listings.drop("is_985").write.parquet(str(tmp_path / "school_listings.parquet"))
