@@ -76,7 +76,8 @@ def _sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def near_words(words: DataFrame) -> DataFrame:
     """Distinct words (word, n) one letter apart: word, near, near_n, each pair both ways round."""
     keyed = words.mapInPandas(_sign, "key long, word string, n long")
-    a, b = keyed.alias("a"), keyed.alias("b")
+    # Few words make very many signatures, and Spark only knows how small the words are: it must not broadcast them.
+    a, b = keyed.alias("a"), keyed.hint("merge").alias("b")
     pairs = (a.join(b, F.col("a.key") == F.col("b.key"))
              .where((F.col("a.word") < F.col("b.word")) & (F.levenshtein("a.word", "b.word", 1) == 1)))
     both = F.array(*[F.struct(F.col(f"{x}.word").alias("word"), F.col(f"{y}.word").alias("near"),
@@ -88,9 +89,10 @@ def near_words(words: DataFrame) -> DataFrame:
 
 def _roots(forms: DataFrame) -> DataFrame:
     """word and root of every word with a form; each pass doubles the steps followed."""
+    # Compressed files of words look small enough to broadcast long after the words themselves are not.
     roots = stored(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
-        onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         followed = roots.join(onward, "root", "left")
         if followed.where(F.col("next").isNotNull()).isEmpty():
             return roots
@@ -119,5 +121,5 @@ def word_forms(words: DataFrame, least_length: int = LEAST_LENGTH, least_count:
                            F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                            F.when(usual, -F.col("best.rarity")).alias("form_n")), "near-words")
     roots = _roots(found.where(F.col("form").isNotNull()))
-    return (found.join(roots, "word", "left")
+    return (found.join(roots.hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))

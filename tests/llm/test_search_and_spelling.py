@@ -127,3 +127,13 @@ def test_word_forms_match_comparing_all_pairs(spark):
     got = {r["word"]: tuple(r)[1:] for r in spelling.word_forms(words).collect()}
     assert got == word_forms({w: n for w, n in counts.items() if n >= 2 and len(w) >= 7})
     assert spelling.word_forms(words.limit(0)).count() == 0
+
+
+def test_signatures_and_roots_are_never_broadcast(spark):
+    # Made-up words, few enough for Spark to broadcast them if it were left to choose.
+    words = spark.range(2000).select(F.concat(F.lit("wording"), F.col("id") % 50).alias("word"))
+    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    for found in (spelling.near_words(counted), spelling.near_words(spark.range(9).selectExpr("string(id) word", "id n")),
+                  spelling.word_forms(words)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
