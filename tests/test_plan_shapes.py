@@ -35,3 +35,18 @@ def test_top_k_limits_groups_before_the_shuffle(spark, small):
     text = job("top_programmes_per_major")(spark, small)._jdf.queryExecution().executedPlan().toString()
     before_shuffle = text.split("Exchange hashpartitioning", 1)[1]
     assert "WindowGroupLimit" in before_shuffle
+
+
+@pytest.mark.parametrize("name", ["cohort_band_join", "latest_request_shortlist", "enriched_plan_shortlist"])
+def test_band_joins_shuffle_both_sides_once_at_every_size(spark, small, name):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    try:
+        for most in ("-1", "1g"):
+            spark.conf.set(setting, most)
+            joins = [line for line in plan_text(job(name)(spark, small)).splitlines() if "Join " in line]
+            # Only facts about each key are broadcast, never the rows that meet in the topmost join.
+            assert "SortMergeJoin" in joins[0] and "_bucket" in joins[0]
+            assert sum("BroadcastHashJoin [region" in line for line in joins) >= 4
+    finally:
+        spark.conf.set(setting, usual)
