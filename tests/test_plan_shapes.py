@@ -50,3 +50,8 @@ def test_band_joins_shuffle_both_sides_once_at_every_size(spark, small, name):
             assert sum("BroadcastHashJoin [region" in line for line in joins) >= 4
     finally:
         spark.conf.set(setting, usual)
+
+
+def test_plan_is_enriched_once_for_its_shortlist(spark, small):
+    # The tables that enrichment joins are read before the shortlist's plan begins.
+    assert "cutoff_rows" not in plan_text(job("enriched_plan_shortlist")(spark, small))
