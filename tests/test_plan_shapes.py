@@ -55,3 +55,8 @@ def test_band_joins_shuffle_both_sides_once_at_every_size(spark, small, name):
 def test_plan_is_enriched_once_for_its_shortlist(spark, small):
     # The tables that enrichment joins are read before the shortlist's plan begins.
     assert "cutoff_rows" not in plan_text(job("enriched_plan_shortlist")(spark, small))
+
+
+def test_major_summary_never_shuffles_matches(spark, small):
+    above_join = plan_text(job("cohort_major_summary")(spark, small)).split("SortMergeJoin")[0]
+    assert "Window" in above_join and "Exchange" not in above_join
