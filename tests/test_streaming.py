@@ -45,6 +45,22 @@ def test_shortlist_stream_restarts_exactly_once(spark, small, tmp_path):
     assert _rows(spark.read.parquet(out)) == want
 
 
+def test_streamed_matches_take_little_space(spark, tmp_path):
+    # Made-up programmes and requests: every band holds most of the programmes.
+    pool = spark.range(1999).selectExpr("id pool_row_id", "'甲' region", "2023 exam_year", "'物理' track",
+                                        "string(1 + hash(id) % 1000 + 1000) prior_rank_raw")
+    made = spark.range(600).selectExpr("id request_id", "'甲' region", "2023 exam_year", "'物理' track",
+                                       "id % 97 best_rank", "2000 - id % 89 worst_rank")
+    source, out = str(tmp_path / "source"), tmp_path / "out"
+    made.write.parquet(source)
+    jobs.run_streaming_shortlist(spark, source, pool, str(out), str(tmp_path / "ckpt"))
+    stored = spark.read.parquet(str(out))
+    want = cohort.cohort_band_join(made, pool)
+    assert stored.count() > 1_000_000 and not stored.exceptAll(want).count() and not want.exceptAll(stored).count()
+    assert sum(f.stat().st_size for f in out.glob("*.parquet")) < stored.count() / 4
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
+
+
 def test_hourly_counts_update_late_hours(spark, small, tmp_path):
     source = tmp_path / "source"
     source.mkdir()
