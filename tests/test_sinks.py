@@ -60,6 +60,21 @@ def test_html_report_writes_one_file_per_request(spark, small, tmp_path):
     assert len(reports) == matched_requests(spark, small)
 
 
+def test_stored_reports_keep_shared_rows_once(spark, tmp_path):
+    """Sixty long reports of nearly the same programmes are stored in a tenth of their text."""
+    programmes = spark.range(500).selectExpr(
+        "id AS pool_row_id", "'甲省' AS region", "2023 AS exam_year", "'物理' AS track", "sha2(string(id), 256) AS school_name",
+        "string(id) AS prior_rank_raw")
+    requests = spark.range(60).selectExpr(
+        "id AS request_id", "'甲省' AS region", "2023 AS exam_year", "'物理' AS track", "id AS best_rank", "450 + id DIV 2 AS worst_rank")
+    programmes.write.parquet(str(tmp_path / "pool_rows.parquet"))
+    requests.write.parquet(str(tmp_path / "applicants.parquet"))
+    reports = shortlists.html_report(spark, str(tmp_path), out_dir=str(tmp_path)).collect()
+    assert sorted(r.html.count("<tr>") - 1 for r in reports) == sorted(450 + i // 2 - i + 1 for i in range(60))
+    stored = sum(p.stat().st_size for p in (tmp_path / "reports_table").glob("*.parquet"))
+    assert stored < sum(len(r.html.encode()) for r in reports) / 10
+
+
 def test_long_group_goes_on_in_numbered_files(spark, tmp_path):
     """With eight rows a sheet no row is lost, and carriage returns read back as written."""
     rows = spark.range(20).selectExpr("id", "'a' AS g", "concat('x\\r\\ny', id) AS t")
